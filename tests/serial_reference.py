@@ -1,0 +1,214 @@
+"""Brute-force, one-request-at-a-time versions of the transfer and payroll
+rules, written straight from their definitions, to test the Spark jobs."""
+
+from __future__ import annotations
+
+import decimal
+import json
+
+import duckdb
+
+D = decimal.Decimal
+CTX = decimal.Context(prec=80)
+
+
+def load(root: str, name: str):
+    return duckdb.sql(f"SELECT * FROM read_parquet('{root}/{name}.parquet')").fetchall(), \
+        [d[0] for d in duckdb.sql(f"DESCRIBE SELECT * FROM read_parquet('{root}/{name}.parquet')").fetchall()]
+
+
+def rows(root: str, name: str) -> list[dict]:
+    data, cols = load(root, name)
+    return [dict(zip(cols, r)) for r in data]
+
+
+def latest_rates(root: str) -> dict:
+    best = {}
+    for r in rows(root, "fx_rates"):
+        k = (r["from_currency"], r["to_currency"])
+        key = (r["valid_from"], r["rate_id"])
+        if k not in best or key > best[k][0]:
+            best[k] = (key, r["rate"])
+    return {k: v[1] for k, v in best.items()}
+
+
+def distinct_by(items: list[dict], key: str) -> list[dict]:
+    seen = {}
+    for r in items:
+        seen.setdefault(r[key], r)
+    return list(seen.values())
+
+
+def process(root: str) -> dict[int, tuple]:
+    """request_seq -> (status, reason, amount_kzt rounded) by the serial rules."""
+    accounts = rows(root, "bank_accounts")
+    customers = {c["customer_id"]: c for c in rows(root, "bank_customers")}
+    rates = latest_rates(root)
+    by_number: dict[str, dict] = {}
+    for a in sorted(accounts, key=lambda a: a["account_id"]):
+        by_number.setdefault(a["account_number"], a)
+    active_sender, active_recv = {}, {}
+    for a in sorted(accounts, key=lambda a: a["account_id"]):
+        if a["is_active"] is True:
+            active_recv.setdefault(a["account_number"], a)
+            if a["customer_id"] in customers:
+                active_sender.setdefault(a["account_number"], a)
+    balance = {a["account_id"]: a["balance"] for a in accounts}
+    spent: dict[tuple, D] = {}
+    for t in distinct_by(rows(root, "ledger_txns"), "transaction_id"):
+        if t["status"] == "completed" and t["amount_kzt"] is not None and t["from_account_id"] is not None:
+            k = (t["from_account_id"], t["created_at"].date())
+            spent[k] = CTX.add(spent.get(k, D(0)), t["amount_kzt"])
+    out = {}
+    for r in sorted(distinct_by(rows(root, "transfer_requests"), "request_seq"), key=lambda r: r["request_seq"]):
+        s = active_sender.get(r["from_account"])
+        v = active_recv.get(r["to_account"])
+        rate = D(1) if r["currency"] == "KZT" else rates.get((r["currency"], "KZT"))
+        kzt = None if rate is None or r["amount"] is None else CTX.multiply(r["amount"], rate)
+        rounded = None if kzt is None else kzt.quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP)
+        reason = None
+        if s is None:
+            reason = "sender_not_found"
+        elif v is None:
+            reason = "receiver_not_found"
+        elif customers[s["customer_id"]]["status"] not in (None, "active"):
+            reason = "customer_not_active"
+        elif r["amount"] is None or r["amount"] <= 0:
+            reason = "invalid_amount"
+        elif rate is None:
+            reason = "no_rate"
+        else:
+            k = (s["account_id"], r["requested_at"].date())
+            lim = customers[s["customer_id"]]["daily_limit_kzt"]
+            if lim is not None and CTX.add(spent.get(k, D(0)), kzt) > lim:
+                reason = "daily_limit_exceeded"
+            elif balance[s["account_id"]] is not None and balance[s["account_id"]] < r["amount"]:
+                reason = "insufficient_funds"
+            else:
+                spent[k] = CTX.add(spent.get(k, D(0)), kzt)
+                if balance[s["account_id"]] is not None:
+                    balance[s["account_id"]] -= r["amount"]
+                if balance[v["account_id"]] is not None:
+                    balance[v["account_id"]] += r["amount"]
+        out[r["request_seq"]] = ("completed" if reason is None else "failed", reason, rounded)
+    return out
+
+
+def funds_guard(root: str) -> dict[int, tuple]:
+    """request_seq -> (balance_before, funded) for the funds rule alone."""
+    accounts = rows(root, "bank_accounts")
+    by_number: dict[str, dict] = {}
+    for a in sorted(accounts, key=lambda a: a["account_id"]):
+        by_number.setdefault(a["account_number"], a)
+    balance = {a["account_id"]: a["balance"] for a in accounts}
+    out = {}
+    for r in sorted(distinct_by(rows(root, "transfer_requests"), "request_seq"), key=lambda r: r["request_seq"]):
+        s, v = by_number.get(r["from_account"]), by_number.get(r["to_account"])
+        if s is None or v is None or r["amount"] is None or r["amount"] <= 0:
+            continue
+        b = balance[s["account_id"]]
+        ok = b is None or b >= r["amount"]
+        out[r["request_seq"]] = (b, ok)
+        if ok:
+            if balance[s["account_id"]] is not None:
+                balance[s["account_id"]] -= r["amount"]
+            if balance[v["account_id"]] is not None:
+                balance[v["account_id"]] += r["amount"]
+    return out
+
+
+def payroll(root: str) -> dict[tuple, tuple]:
+    """(batch_id, item_no) -> (iin, amount, status, reason, payee) by the serial rules."""
+    accounts = rows(root, "bank_accounts")
+    customers = rows(root, "bank_customers")
+    by_number: dict[str, dict] = {}
+    for a in sorted(accounts, key=lambda a: a["account_id"]):
+        by_number.setdefault(a["account_number"], a)
+    cust_by_iin: dict[str, list] = {}
+    for c in customers:
+        cust_by_iin.setdefault(c["iin"], []).append(c["customer_id"])
+    kzt_account: dict[int, int] = {}
+    for a in sorted(accounts, key=lambda a: a["account_id"]):
+        if a["currency"] == "KZT" and a["customer_id"] is not None:
+            kzt_account.setdefault(a["customer_id"], a["account_id"])
+    balance = {a["account_id"]: a["balance"] for a in accounts}
+    out = {}
+    for b in sorted(distinct_by(rows(root, "payroll_batches"), "batch_id"), key=lambda b: b["batch_id"]):
+        items = json.loads(b["items"], parse_float=D, parse_int=D)
+        company = by_number.get(b["company_account"])
+        parsed, bad = [], False
+        for it in items:
+            amt = it.get("amount")
+            if isinstance(amt, str):
+                try:
+                    amt = D(amt.strip()) if amt.strip() else None
+                    if amt is not None and not amt.is_finite():
+                        bad = True
+                except decimal.InvalidOperation:
+                    bad = True
+                    amt = None
+            elif isinstance(amt, bool) or (amt is not None and not isinstance(amt, D)):
+                bad = True
+                amt = None
+            parsed.append((it.get("iin"), amt))
+        if company is None or bad:
+            why = "unknown_company" if company is None else "bad_amount"
+            for i, (iin, amt) in enumerate(parsed):
+                out[(b["batch_id"], i)] = (iin, amt, "failed", why, None)
+            continue
+        total = sum((a for _, a in parsed if a is not None and a > 0), D(0))
+        cbal = balance[company["account_id"]]
+        if cbal is not None and cbal < total:
+            for i, (iin, amt) in enumerate(parsed):
+                why = "invalid_amount" if amt is None or amt <= 0 else "insufficient_company_funds"
+                out[(b["batch_id"], i)] = (iin, amt, "failed", why, None)
+            continue
+        for i, (iin, amt) in enumerate(parsed):
+            if amt is None or amt <= 0:
+                out[(b["batch_id"], i)] = (iin, amt, "failed", "invalid_amount", None)
+                continue
+            payee = None
+            for cid in cust_by_iin.get(iin, []):
+                acc = kzt_account.get(cid)
+                if acc is not None and (payee is None or acc < payee):
+                    payee = acc
+            if payee is None:
+                out[(b["batch_id"], i)] = (iin, amt, "failed", "account_not_found", None)
+                continue
+            if balance[company["account_id"]] is not None:
+                balance[company["account_id"]] -= amt
+            if balance[payee] is not None:
+                balance[payee] += amt
+            out[(b["batch_id"], i)] = (iin, amt, "paid", None, payee)
+    return out
+
+
+def daily_limit(root: str) -> dict[int, tuple]:
+    """request_seq -> (sender_account_id, spent_before, within_limit) for the limit rule alone."""
+    accounts = rows(root, "bank_accounts")
+    customers = {c["customer_id"]: c for c in rows(root, "bank_customers")}
+    rates = latest_rates(root)
+    sender: dict[str, dict] = {}
+    for a in sorted(accounts, key=lambda a: a["account_id"]):
+        if a["customer_id"] in customers:
+            sender.setdefault(a["account_number"], a)
+    spent: dict[tuple, D] = {}
+    for t in distinct_by(rows(root, "ledger_txns"), "transaction_id"):
+        if t["status"] == "completed" and t["amount_kzt"] is not None and t["from_account_id"] is not None:
+            k = (t["from_account_id"], t["created_at"].date())
+            spent[k] = CTX.add(spent.get(k, D(0)), t["amount_kzt"])
+    out = {}
+    for r in sorted(distinct_by(rows(root, "transfer_requests"), "request_seq"), key=lambda r: r["request_seq"]):
+        s = sender.get(r["from_account"])
+        rate = D(1) if r["currency"] == "KZT" else rates.get((r["currency"], "KZT"))
+        if s is None or rate is None or r["amount"] is None:
+            continue
+        kzt = CTX.multiply(r["amount"], rate)
+        k = (s["account_id"], r["requested_at"].date())
+        before = spent.get(k, D(0))
+        lim = customers[s["customer_id"]]["daily_limit_kzt"]
+        ok = lim is None or CTX.add(before, kzt) <= lim
+        if ok:
+            spent[k] = CTX.add(before, kzt)
+        out[r["request_seq"]] = (s["account_id"], before, ok)
+    return out
