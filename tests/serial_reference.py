@@ -212,3 +212,84 @@ def daily_limit(root: str) -> dict[int, tuple]:
             spent[k] = CTX.add(before, kzt)
         out[r["request_seq"]] = (s["account_id"], before, ok)
     return out
+
+
+def effective_stmt_ids(root: str) -> set[int]:
+    """Statement ids that take effect, replaying each session by hand."""
+    by_session: dict[int, list[dict]] = {}
+    for s in rows(root, "db_statements"):
+        by_session.setdefault(s["session_id"], []).append(s)
+    eff: set[int] = set()
+    for stmts in by_session.values():
+        block = None
+        for s in sorted(stmts, key=lambda s: s["stmt_id"]):
+            c = s["command"]
+            if c == "BEGIN":
+                if block is None:
+                    block = {"ids": [], "marks": [], "aborted": False}
+            elif c in ("COMMIT", "ROLLBACK"):
+                if block is not None and c == "COMMIT" and not block["aborted"]:
+                    eff.update(block["ids"])
+                block = None
+            elif c in ("SAVEPOINT", "ROLLBACK TO", "RELEASE"):
+                if block is None or block["aborted"]:
+                    continue
+                names = [m[0] for m in block["marks"]]
+                if c == "SAVEPOINT":
+                    block["marks"].append((s["savepoint_name"], len(block["ids"])))
+                elif s["savepoint_name"] not in names:
+                    block["aborted"] = True
+                else:
+                    i = len(names) - 1 - names[::-1].index(s["savepoint_name"])
+                    if c == "ROLLBACK TO":
+                        block["ids"] = block["ids"][: block["marks"][i][1]]
+                        block["marks"] = block["marks"][: i + 1]
+                    else:
+                        block["marks"] = block["marks"][:i]
+            elif block is None:
+                eff.add(s["stmt_id"])
+            elif not block["aborted"]:
+                block["ids"].append(s["stmt_id"])
+    return eff
+
+
+def net_effect(root: str) -> dict[int, tuple]:
+    eff = effective_stmt_ids(root)
+    out: dict[int, list] = {}
+    for s in rows(root, "db_statements"):
+        if s["stmt_id"] in eff and s["command"] == "UPDATE" and s["row_key"] is not None:
+            cur = out.setdefault(s["row_key"], [None, 0])
+            if s["amount"] is not None:
+                cur[0] = s["amount"] if cur[0] is None else cur[0] + s["amount"]
+            cur[1] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def role_closure(root: str) -> dict[tuple, int]:
+    eff = effective_stmt_ids(root)
+    last: dict[tuple, tuple] = {}
+    for s in rows(root, "db_statements"):
+        if s["stmt_id"] in eff and s["command"] in ("GRANT ROLE", "REVOKE ROLE") \
+                and s["grantee"] is not None and s["object_name"] is not None:
+            k = (s["grantee"], s["object_name"])
+            if k not in last or s["stmt_id"] > last[k][0]:
+                last[k] = (s["stmt_id"], s["command"])
+    edges: dict[str, set] = {}
+    for (m, r), (_, c) in last.items():
+        if c == "GRANT ROLE":
+            edges.setdefault(m, set()).add(r)
+    out = {}
+    for start in edges:
+        depth, frontier, seen = 0, {start}, {}
+        while frontier:
+            depth += 1
+            nxt = set()
+            for x in frontier:
+                for r in edges.get(x, ()):
+                    if r not in seen:
+                        seen[r] = depth
+                        nxt.add(r)
+            frontier = nxt
+        for r, d in seen.items():
+            out[(start, r)] = d
+    return out
