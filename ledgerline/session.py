@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a plain file rather than a folder."""
+    fs, jpath = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath)) and not fs.getFileStatus(jpath).isDirectory()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     fs, jpath = _hadoop_path(spark, path)
