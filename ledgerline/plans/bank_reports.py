@@ -90,17 +90,21 @@ def suspicious_activity(
     """
     t = distinct_txns(ledger_txns)
     if as_of is None:
-        clock = t.agg(F.max("created_at").alias("_as_of"))
+        # Copies share created_at, so the newest instant needs no de-duplication.
+        clock = ledger_txns.agg(F.max("created_at").alias("_as_of"))
     else:
-        clock = t.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
+        clock = ledger_txns.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
     secs = int(window.total_seconds())
+    # Filter to the window first, so only that hour's rows are shuffled for de-duplication.
     recent = (
-        t.where(F.col("from_account_id").isNotNull())
+        ledger_txns.where(F.col("from_account_id").isNotNull())
         .crossJoin(F.broadcast(clock))
         .where(
             (F.col("created_at") > F.col("_as_of") - F.make_dt_interval(secs=F.lit(secs)))
             & (F.col("created_at") <= F.col("_as_of"))
         )
+        .select("transaction_id", "from_account_id")
+        .dropDuplicates(["transaction_id"])
         .groupBy("from_account_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > max_recent)
