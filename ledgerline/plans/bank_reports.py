@@ -84,25 +84,20 @@ def suspicious_activity(
     with more than ``max_recent`` transactions in ``(as_of - window, as_of]``.
 
     ``as_of`` defaults to the newest ``created_at`` in the history, i.e. the
-    report as of the end of the data; it is computed in the plan as a one-row
-    aggregate, not collected. Rows without a sender, or whose sender account
+    report as of the end of the data. Rows without a sender, or whose sender account
     or customer is missing, drop out.
     """
     t = distinct_txns(ledger_txns)
     if as_of is None:
-        # Copies share created_at, so the newest instant needs no de-duplication.
-        clock = ledger_txns.agg(F.max("created_at").alias("_as_of"))
-    else:
-        clock = ledger_txns.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
-    secs = int(window.total_seconds())
-    # Filter to the window first, so only that hour's rows are shuffled for de-duplication.
+        # One scalar: copies share created_at, so no de-duplication is needed for it.
+        as_of = ledger_txns.agg(F.max("created_at")).first()[0]
+    # A literal window reaches the Parquet scan as a pushed filter; only that
+    # hour's rows are shuffled for de-duplication.
+    start = as_of - window if as_of is not None else None
     recent = (
         ledger_txns.where(F.col("from_account_id").isNotNull())
-        .crossJoin(F.broadcast(clock))
-        .where(
-            (F.col("created_at") > F.col("_as_of") - F.make_dt_interval(secs=F.lit(secs)))
-            & (F.col("created_at") <= F.col("_as_of"))
-        )
+        .where((F.col("created_at") > F.lit(start).cast("timestamp_ntz"))
+               & (F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz")))
         .select("transaction_id", "from_account_id")
         .dropDuplicates(["transaction_id"])
         .groupBy("from_account_id")

@@ -172,14 +172,13 @@ def salary_transactions(outcomes: DataFrame, ledger_txns: DataFrame) -> DataFram
     paid = outcomes.where(F.col("status") == "paid")
     per_batch = paid.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_w"))
     offsets = rank_by(per_batch, "batch_id", out="_r", descending=False, nulls_first=False, weight="_w")
-    top = ledger_txns.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_top"))
+    top = ledger_txns.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
     pos = F.row_number().over(Window.partitionBy("batch_id").orderBy("item_no"))
     return (
         paid.withColumn("_pos", pos)
         .join(offsets.select("batch_id", "_r"), "batch_id")
-        .crossJoin(F.broadcast(top))
         .select(
-            (F.col("_top") + F.col("_r") - 1 + F.col("_pos")).alias("transaction_id"),
+            (F.lit(top) + F.col("_r") - 1 + F.col("_pos")).alias("transaction_id"),
             F.col("company_account_id").alias("from_account_id"),
             F.col("payee_account_id").alias("to_account_id"),
             "amount",

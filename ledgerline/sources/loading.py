@@ -99,18 +99,20 @@ def load_tables(spark: SparkSession, root: str, out_dir: str, specs: Sequence[Ta
         tagged = tag_rows(spec, raw).withColumn("quarantined", F.size("broken_rules") > 0)
         path = f"{out_dir}/{spec.table}"
         tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-        stored = spark.read.parquet(path).withColumn("quarantined", F.col("quarantined").cast("boolean"))
-        got = stored.agg(
-            F.count(F.lit(1)).alias("rows_distinct"),
-            F.count_if(~F.col("quarantined")).alias("rows_clean"),
-            F.count_if(F.col("quarantined")).alias("rows_quarantined"))
-        read = raw[spec.table].agg(F.count(F.lit(1)).alias("rows_read"))
-        counts.append(read.crossJoin(got).select(
-            F.lit(spec.table).alias("table_name"), "rows_read", "rows_distinct", "rows_clean", "rows_quarantined"))
+        stored = spark.read.parquet(path).select(
+            F.lit(spec.table).alias("table_name"), F.lit(False).alias("raw"),
+            F.col("quarantined").cast("boolean").alias("quarantined"))
+        read = raw[spec.table].select(F.lit(spec.table).alias("table_name"), F.lit(True).alias("raw"),
+                                      F.lit(None).cast("boolean").alias("quarantined"))
+        counts += [read, stored]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    return out.groupBy("table_name").agg(
+        F.count_if(F.col("raw")).alias("rows_read"),
+        F.count_if(~F.col("raw")).alias("rows_distinct"),
+        F.count_if(~F.col("raw") & ~F.col("quarantined")).alias("rows_clean"),
+        F.count_if(~F.col("raw") & F.col("quarantined")).alias("rows_quarantined"))
 
 
 def read_clean(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
