@@ -165,6 +165,15 @@ def summarize(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def failures_json(outcomes: DataFrame) -> DataFrame:
+    """Per batch, the failed items as a JSON array text of ``{"iin", "error"}``
+    objects in array order; ``[]`` when nothing failed."""
+    failed = F.when(F.col("status") == "failed", F.struct("item_no", "iin", F.col("reason").alias("error")))
+    g = outcomes.groupBy("batch_id").agg(F.array_sort(F.collect_list(failed)).alias("_f"))
+    items = F.transform("_f", lambda s: F.struct(s["iin"].alias("iin"), s["error"].alias("error")))
+    return g.select("batch_id", F.to_json(items, {"ignoreNullFields": "false"}).alias("failed_details"))
+
+
 def salary_transactions(outcomes: DataFrame, ledger_txns: DataFrame) -> DataFrame:
     """One completed transfer per paid item, numbered above the history's
     greatest id in (batch_id, item_no) order. Currency, rate and completion
@@ -206,6 +215,8 @@ def run_payroll(spark: SparkSession, root: str, out_dir: str) -> str:
     pay(batches, accounts, customers).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     stored = spark.read.parquet(f"{out_dir}/outcomes")
     salary_transactions(stored, ledger).write.mode("overwrite").parquet(f"{out_dir}/transactions")
+    summarize(stored).join(failures_json(stored), "batch_id").write.mode("overwrite").parquet(
+        f"{out_dir}/batch_summary")
     moves = stored.where(F.col("status") == "paid").select(
         F.col("company_account_id").alias("from_account_id"), F.col("payee_account_id").alias("to_account_id"),
         "amount")

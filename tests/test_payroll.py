@@ -40,3 +40,13 @@ def test_bad_amount_rejects_the_batch(spark):
     customers = spark.createDataFrame([(1, "2")], "customer_id long, iin string")
     got = sorted((r.item_no, r.reason) for r in payroll.pay(batches, accounts, customers).collect())
     assert got == [(0, "bad_amount"), (1, "bad_amount")]
+
+
+def test_failure_json_lists_failed_items_in_order(spark):
+    import json
+    outcomes = spark.createDataFrame(
+        [(1, 1, "b", "failed", "account_not_found"), (1, 0, "a", "failed", "invalid_amount"),
+         (1, 2, "c", "paid", None), (2, 0, None, "paid", None)],
+        "batch_id long, item_no int, iin string, status string, reason string")
+    got = {r.batch_id: json.loads(r.failed_details) for r in payroll.failures_json(outcomes).collect()}
+    assert got == {1: [{"iin": "a", "error": "invalid_amount"}, {"iin": "b", "error": "account_not_found"}], 2: []}
