@@ -362,3 +362,30 @@ CHECK_TYPE_BOUNDS_SQL = "SELECT DISTINCT * FROM (" + "\nUNION ALL\n".join(
        CAST(length({c}) AS INTEGER) AS length FROM {t} WHERE length({c}) > {n}"""
     for t, c, n in TEXT_LIMITS
 ) + ")"
+
+
+def _validate_sql() -> str:
+    parts = []
+    for rule, t, c, allowed in VALUE_RULES:
+        vals = ", ".join(f"'{v}'" for v in allowed)
+        parts.append(f"SELECT '{rule}' AS rule_name, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {t}) "
+                     f"WHERE {c} NOT IN ({vals})")
+    parts += [
+        "SELECT 'accounts_closed_after_opened', COUNT(*) FROM (SELECT DISTINCT * FROM bank_accounts) "
+        "WHERE closed_at < opened_at",
+        "SELECT 'rates_window_order', COUNT(*) FROM (SELECT DISTINCT * FROM fx_rates) WHERE valid_to <= valid_from",
+        "SELECT 'projects_end_after_start', COUNT(*) FROM (SELECT DISTINCT * FROM projects) WHERE end_date < start_date",
+    ]
+    for t, cols in UNIQUE_KEYS:
+        key = ", ".join(cols)
+        nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        parts.append(f"SELECT 'unique_{t}.{','.join(cols)}', COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n "
+                     f"FROM (SELECT DISTINCT * FROM {t}) WHERE {nn} GROUP BY {key} HAVING COUNT(*) > 1)")
+    for c, col, p, pk in FOREIGN_KEYS:
+        parts.append(f"SELECT 'fk_{c}.{col}', COUNT(*) FROM (SELECT DISTINCT * FROM {c}) WHERE {col} IS NOT NULL "
+                     f"AND {col} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"SELECT rule_name, CAST(n AS BIGINT) AS violating_rows, n = 0 AS accepted FROM ({body})")
+
+
+VALIDATE_EXISTING_SQL = _validate_sql()

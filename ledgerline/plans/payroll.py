@@ -244,3 +244,21 @@ def payroll_process_job(spark: SparkSession, root: str, out_dir: str | None = No
 def payroll_summary_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = run_payroll(spark, root, out_dir or new_run_dir(spark, "payroll_summary"))
     return summarize(spark.read.parquet(f"{out}/outcomes"))
+
+
+PAYROLL_FUNDS_CHECK_SQL = """
+WITH b AS (SELECT DISTINCT ON (batch_id) * FROM payroll_batches),
+i AS (SELECT b.batch_id, json_extract_string(j, '$.amount') AS amt
+      FROM b, unnest(from_json(b.items, '["JSON"]')) AS t(j)),
+t AS (SELECT batch_id,
+             MAX(CASE WHEN amt IS NOT NULL AND TRY_CAST(amt AS DECIMAL(38,10)) IS NULL THEN 1 ELSE 0 END) AS bad,
+             SUM(CASE WHEN TRY_CAST(amt AS DECIMAL(38,10)) > 0 THEN TRY_CAST(amt AS DECIMAL(38,10)) END) AS total
+      FROM i GROUP BY batch_id),
+a AS (SELECT account_number, MIN(account_id) AS account_id FROM bank_accounts GROUP BY account_number)
+SELECT b.batch_id, a.account_id AS company_account_id, acc.balance AS company_balance,
+       CAST(CASE WHEN COALESCE(t.bad, 0) = 0 THEN COALESCE(t.total, 0) END AS DECIMAL(25,2)) AS batch_total,
+       COALESCE(acc.balance >= CASE WHEN COALESCE(t.bad, 0) = 0 THEN COALESCE(t.total, 0) END, FALSE) AS funded
+FROM b LEFT JOIN t ON t.batch_id = b.batch_id
+LEFT JOIN a ON a.account_number = b.company_account
+LEFT JOIN bank_accounts acc ON acc.account_id = a.account_id
+"""

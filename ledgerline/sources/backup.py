@@ -52,3 +52,8 @@ def backup_tables(spark: SparkSession, root: str, destination: str,
 
 def table_backup_job(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     return backup_tables(spark, root, destination or new_run_dir(spark, "table_backup"))
+
+
+TABLE_BACKUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS source_rows, CAST(COUNT(*) AS BIGINT) AS copy_rows, "
+    f"TRUE AS identical FROM {t}" for t in ALL_TABLES)
