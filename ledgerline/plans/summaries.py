@@ -83,57 +83,83 @@ def department_summary_job(spark: SparkSession, root: str, out_dir: str | None =
 
 # ---- audit payload index ------------------------------------------------------------------
 
-class _Raw(str):
-    """A JSON number kept exactly as written."""
-
-
-def _compact(v) -> str:
-    if isinstance(v, _Raw):
-        return str(v)
-    if isinstance(v, _Obj):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v) + "}"
-    if isinstance(v, list):
-        return "[" + ",".join(_compact(x) for x in v) + "]"
-    return json.dumps(v, ensure_ascii=False)
-
-
-class _Obj(list):
-    """A JSON object as its (key, value) pairs in document order."""
-
-
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
+def _payload_decoder():
+    """Build the JSON member decoder and its partition function here, so both
+    ship to Python workers by value rather than by module name."""
+
+    class Raw(str):
+        """A JSON number kept exactly as written."""
+
+    class Obj(list):
+        """A JSON object as its (key, value) pairs in document order."""
+
+    def compact(v) -> str:
+        if isinstance(v, Raw):
+            return str(v)
+        if isinstance(v, Obj):
+            return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(x) for k, x in v) + "}"
+        if isinstance(v, list):
+            return "[" + ",".join(compact(x) for x in v) + "]"
+        return json.dumps(v, ensure_ascii=False)
+
+    def reject_constant(name):
+        raise ValueError(f"not JSON: {name}")
+
+    def members(text: str):
+        try:
+            doc = json.loads(text, object_pairs_hook=Obj, parse_float=Raw, parse_int=Raw,
+                             parse_constant=reject_constant)
+        except ValueError:
+            return None
+        if not isinstance(doc, Obj):
+            return []
+        last: dict[str, object] = {}
+        for k, v in doc:
+            last.pop(k, None)
+            last[k] = v
+        out = []
+        for k, v in last.items():
+            if v is None:
+                text_v = None
+            elif isinstance(v, bool):
+                text_v = "true" if v else "false"
+            elif isinstance(v, Raw):
+                text_v = str(v)
+            elif isinstance(v, str):
+                text_v = v
+            else:
+                text_v = compact(v)
+            out.append((k, text_v))
+        return out
+
+    def explode(batches):
+        for pdf in batches:
+            ids, keys, vals, bad = [], [], [], []
+            for log_id, text in zip(pdf["log_id"], pdf["new_values"]):
+                found = members(text)
+                rows = [(None, None, True)] if found is None else [(k, v, False) for k, v in found]
+                for k, v, b in rows:
+                    ids.append(int(log_id))
+                    keys.append(k)
+                    vals.append(v)
+                    bad.append(b)
+            yield pd.DataFrame({"log_id": pd.Series(ids, dtype="int64"),
+                                "json_key": pd.Series(keys, dtype="object"),
+                                "json_value": pd.Series(vals, dtype="object"),
+                                "unparsed": pd.Series(bad, dtype="bool")})
+
+    return members, explode
+
+
+_members, _explode = _payload_decoder()
 
 
 def payload_members(text: str):
     """Top-level members of a JSON object as (key, value-text) pairs, the last
     of a repeated key winning; None when ``text`` is not JSON; [] when it is
-    JSON but not an object."""
-    try:
-        doc = json.loads(text, object_pairs_hook=_Obj, parse_float=_Raw, parse_int=_Raw,
-                         parse_constant=_reject_constant)
-    except ValueError:
-        return None
-    if not isinstance(doc, _Obj):
-        return []
-    last: dict[str, object] = {}
-    for k, v in doc:
-        last.pop(k, None)
-        last[k] = v
-    out = []
-    for k, v in last.items():
-        if v is None:
-            text_v = None
-        elif isinstance(v, bool):
-            text_v = "true" if v else "false"
-        elif isinstance(v, _Raw):
-            text_v = str(v)
-        elif isinstance(v, str):
-            text_v = v
-        else:
-            text_v = _compact(v)
-        out.append((k, text_v))
-    return out
+    JSON but not an object. Numbers keep their written text, strings are
+    decoded, nested objects and arrays become compact JSON."""
+    return _members(text)
 
 
 _INDEX_ROW = T.StructType([
@@ -144,21 +170,6 @@ _INDEX_ROW = T.StructType([
 ])
 
 
-def _explode_payloads(batches):
-    for pdf in batches:
-        ids, keys, vals, bad = [], [], [], []
-        for log_id, text in zip(pdf["log_id"], pdf["new_values"]):
-            members = payload_members(text)
-            rows = [(None, None, True)] if members is None else [(k, v, False) for k, v in members]
-            for k, v, b in rows:
-                ids.append(int(log_id))
-                keys.append(k)
-                vals.append(v)
-                bad.append(b)
-        yield pd.DataFrame({"log_id": pd.Series(ids, dtype="int64"), "json_key": pd.Series(keys, dtype="object"),
-                            "json_value": pd.Series(vals, dtype="object"), "unparsed": pd.Series(bad, dtype="bool")})
-
-
 def payload_index(audit_log: DataFrame) -> DataFrame:
     """Rows ``(log_id, json_key, json_value, unparsed)`` from each non-NULL payload.
 
@@ -167,7 +178,7 @@ def payload_index(audit_log: DataFrame) -> DataFrame:
     payload that does not parse yields one row flagged ``unparsed``.
     """
     return audit_log.where(F.col("new_values").isNotNull()).select("log_id", "new_values").mapInPandas(
-        _explode_payloads, _INDEX_ROW)
+        _explode, _INDEX_ROW)
 
 
 def audit_payload_index_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
