@@ -120,7 +120,7 @@ def amount_quantiles(ledger_txns: DataFrame, accuracy: int = 10_000) -> DataFram
     sketches across executors; with ``accuracy`` 10,000 the rank error is at
     most 1/10,000 of the group size. ``n`` is exact.
     """
-    t = distinct_txns(ledger_txns).where(F.col("amount_kzt").isNotNull())
+    t = distinct_txns(ledger_txns.where(F.col("amount_kzt").isNotNull()).select("transaction_id", "type", "amount_kzt"))
     q = F.percentile_approx("amount_kzt", [0.5, 0.9, 0.99], accuracy)
     g = t.groupBy("type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select(

@@ -15,10 +15,14 @@ def distinct_txns(ledger_txns: DataFrame) -> DataFrame:
 
 
 def completed_movements(ledger_txns: DataFrame) -> DataFrame:
-    """Distinct completed transactions that move money: ``(txn, from, to, amount)``."""
-    return (
-        distinct_txns(ledger_txns)
-        .where((F.col("status") == "completed") & F.col("amount").isNotNull())
+    """Distinct completed transactions that move money: ``(txn, from, to, amount)``.
+
+    Copies of a transaction are identical, so filtering before de-duplication
+    gives the same rows; it lets the filter reach the Parquet scan and keeps
+    other statuses out of the shuffle.
+    """
+    return distinct_txns(
+        ledger_txns.where((F.col("status") == "completed") & F.col("amount").isNotNull())
         .select("transaction_id", "from_account_id", "to_account_id", "amount")
     )
 
@@ -27,22 +31,24 @@ def post_movements(accounts: DataFrame, movements: DataFrame) -> DataFrame:
     """Per account: debits, credits and the balance after posting ``movements``.
 
     ``movements`` has ``from_account_id``, ``to_account_id`` and ``amount``.
-    Debits and credits are summed separately per account (partial sums on each
-    executor, so a busy account is not a hot spot) and joined to the accounts;
+    Debits and credits are summed per account in one pass (partial sums on
+    each executor, so a busy account is not a hot spot) and joined to the accounts;
     movements naming unknown accounts move nothing. A self-transfer counts as
     both a debit and a credit and nets to zero.
     """
-    debits = movements.where(F.col("from_account_id").isNotNull()).groupBy(
-        F.col("from_account_id").alias("account_id")
-    ).agg(F.sum("amount").alias("debits"))
-    credits = movements.where(F.col("to_account_id").isNotNull()).groupBy(
-        F.col("to_account_id").alias("account_id")
-    ).agg(F.sum("amount").alias("credits"))
+    # One pass: each movement becomes a debit leg and a credit leg, summed per account.
+    leg = F.explode(F.array(
+        F.struct(F.col("from_account_id").alias("account_id"), F.col("amount").alias("d"),
+                 F.lit(None).cast(movements.schema["amount"].dataType).alias("c")),
+        F.struct(F.col("to_account_id").alias("account_id"), F.lit(None).cast(movements.schema["amount"].dataType)
+                 .alias("d"), F.col("amount").alias("c")),
+    )).alias("leg")
+    sums = (movements.select(leg).select("leg.*").where(F.col("account_id").isNotNull())
+            .groupBy("account_id").agg(F.sum("d").alias("debits"), F.sum("c").alias("credits")))
     zero = F.lit(0).cast("decimal(25,2)")
     out = (
         accounts.select("account_id", "balance")
-        .join(debits, "account_id", "left")
-        .join(credits, "account_id", "left")
+        .join(sums, "account_id", "left")
         .select(
             "account_id",
             "balance",
