@@ -59,7 +59,9 @@ class SummaryTable:
             before = fresh.limit(0)
         else:
             before = self.spark.read.parquet(f"{self.path}/{prev.strip()}")
-        return snapshot_diff(before, fresh, key=self.key, balance=fresh.columns[-1])
+        diff = snapshot_diff(before, fresh, key=self.key, balance=fresh.columns[-1])
+        diff.write.mode("overwrite").parquet(f"{self.path}/_changes/{name}")
+        return self.spark.read.parquet(f"{self.path}/_changes/{name}")
 
 
 def department_summary_table(spark: SparkSession, root: str, path: str) -> SummaryTable:
