@@ -22,8 +22,14 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, fx_rates: DataFra
     The rank is over the whole table (NULL balance ranks first) and is
     computed with :func:`rank_by`, so no single task sees every account.
     """
+    return rank_by(balances_in_kzt(customers, accounts, fx_rates), "balance_in_kzt", out="balance_rank",
+                   descending=True, nulls_first=True)
+
+
+def balances_in_kzt(customers: DataFrame, accounts: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Accounts of known customers with holder, balance and balance in KZT."""
     rates = rates_to_base(fx_rates)
-    joined = (
+    return (
         accounts.join(customers.select("customer_id", "full_name", "daily_limit_kzt"), "customer_id")
         .join(rates, "currency", "left")
         .select(
@@ -37,7 +43,6 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, fx_rates: DataFra
             "daily_limit_kzt",
         )
     )
-    return rank_by(joined, "balance_in_kzt", out="balance_rank", descending=True, nulls_first=True)
 
 
 def daily_transactions(ledger_txns: DataFrame) -> DataFrame:
@@ -142,12 +147,46 @@ def daily_active_senders(ledger_txns: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+def customer_exposure(customers: DataFrame, accounts: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Per customer with accounts: how many, and their total balance in KZT at
+    the chosen rates (a missing or NULL rate converts at 1, as in the balance
+    summary). NULL balances add nothing; all NULL gives NULL."""
+    rates = rates_to_base(fx_rates)
+    kzt = (F.col("balance") * F.coalesce("rate", F.lit(1).cast("decimal(10,6)"))).cast("decimal(26,8)")
+    per_customer = (
+        accounts.where(F.col("customer_id").isNotNull()).join(rates, "currency", "left")
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("accounts"), F.sum(kzt).alias("total_kzt"))
+    )
+    return customers.select("customer_id", "full_name", "daily_limit_kzt").join(per_customer, "customer_id").select(
+        "customer_id", "full_name", F.col("accounts").cast("long").alias("accounts"),
+        F.col("total_kzt").cast("decimal(38,8)").alias("total_kzt"), "daily_limit_kzt")
+
+
+def top_balances(customers: DataFrame, accounts: DataFrame, fx_rates: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` accounts of known customers with the largest KZT balances
+    (NULL balances last, ties by account number), with their position."""
+    order = [F.col("balance_in_kzt").desc_nulls_last(), F.col("account_number").asc_nulls_last()]
+    # orderBy + limit plans as a per-partition top-k followed by a merge of k rows per partition.
+    top = balances_in_kzt(customers, accounts, fx_rates).orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("position"),
+        "full_name", "account_number", "currency", "balance", "balance_in_kzt")
+
+
 # ---- jobs ----------------------------------------------------------------------------------
 
 def balance_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return balance_summary(*read_tables(spark, root, "bank_customers", "bank_accounts", "fx_rates"))
 
 
+def customer_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_exposure(*read_tables(spark, root, "bank_customers", "bank_accounts", "fx_rates"))
+
+
+def top_balances_job(spark: SparkSession, root: str) -> DataFrame:
+    return top_balances(*read_tables(spark, root, "bank_customers", "bank_accounts", "fx_rates"))
+
+
 def daily_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_transactions(*read_tables(spark, root, "ledger_txns"))
 
@@ -211,3 +250,36 @@ FROM t JOIN bank_accounts a ON t.from_account_id = a.account_id
 JOIN bank_customers c ON a.customer_id = c.customer_id
 WHERE t.amount_kzt > 5000000 OR t.from_account_id IN (SELECT from_account_id FROM busy)
 """
+
+CUSTOMER_EXPOSURE_SQL = """
+WITH r AS (
+  SELECT from_currency, rate FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY from_currency, to_currency
+                                 ORDER BY valid_from DESC, rate_id DESC) AS rn
+    FROM fx_rates) WHERE rn = 1 AND to_currency = 'KZT'),
+g AS (
+  SELECT a.customer_id, COUNT(*) AS n,
+         SUM(CAST(CAST(a.balance AS DECIMAL(28,2)) * CAST(COALESCE(r.rate, 1) AS DECIMAL(10,6)) AS DECIMAL(38,8))) AS t
+  FROM bank_accounts a LEFT JOIN r ON r.from_currency = a.currency
+  WHERE a.customer_id IS NOT NULL GROUP BY a.customer_id)
+SELECT c.customer_id, c.full_name, CAST(g.n AS BIGINT) AS accounts, CAST(g.t AS DECIMAL(38,8)) AS total_kzt,
+       c.daily_limit_kzt
+FROM bank_customers c JOIN g ON g.customer_id = c.customer_id
+"""
+
+TOP_BALANCES_SQL = """
+WITH r AS (
+  SELECT from_currency, rate FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY from_currency, to_currency
+                                 ORDER BY valid_from DESC, rate_id DESC) AS rn
+    FROM fx_rates) WHERE rn = 1 AND to_currency = 'KZT'),
+j AS (
+  SELECT c.full_name, a.account_number, a.currency, a.balance,
+         CAST(CAST(a.balance AS DECIMAL(28,2)) * CAST(COALESCE(r.rate, 1) AS DECIMAL(10,6)) AS DECIMAL(26,8))
+           AS balance_in_kzt
+  FROM bank_accounts a JOIN bank_customers c ON a.customer_id = c.customer_id
+  LEFT JOIN r ON r.from_currency = a.currency)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY balance_in_kzt DESC NULLS LAST, account_number) AS INTEGER) AS position,
+       full_name, account_number, currency, balance, balance_in_kzt
+FROM j ORDER BY balance_in_kzt DESC NULLS LAST, account_number LIMIT 10
+"""
