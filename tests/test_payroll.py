@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import payroll
-from tests import serial_reference as ref
+from tests import brute_force as ref
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
