@@ -25,6 +25,8 @@ ITEM = T.ArrayType(T.StructType([
     T.StructField("description", T.StringType()),
 ]))
 
+AMOUNTS = T.ArrayType(T.StructType([T.StructField("amount", T.DecimalType(38, 10))]))
+
 BATCH_WIDE = ("unknown_company", "bad_amount", "insufficient_company_funds")
 
 
@@ -37,11 +39,16 @@ def items(batches: DataFrame) -> DataFrame:
     """One row per item: ``batch_id``, ``item_no`` (0-based), ``iin``, ``amount_text``,
     ``amount`` (exact decimal or NULL), ``bad_text`` (a non-numeric amount) and ``description``.
 
-    The JSON amount is read as text, so numbers keep every digit and a
-    numeric string reads the same as a number.
+    The items are parsed twice: with a decimal amount, which reads JSON
+    numbers and numeric strings exactly (no pass through a double), and with
+    a text amount, which tells a missing amount from one that is not a number.
     """
-    exploded = batches.select("batch_id", F.posexplode(F.from_json("items", ITEM)).alias("item_no", "it"))
-    num = F.expr("try_cast(it.amount AS DECIMAL(38,10))")
+    # Both parses feed one generator, so each batch's JSON is parsed once per
+    # parse, not once per item.
+    parsed = batches.select("batch_id", F.from_json("items", ITEM).alias("t"), F.from_json("items", AMOUNTS).alias("n"))
+    exploded = parsed.select("batch_id", F.posexplode(F.arrays_zip("t", "n")).alias("item_no", "z")).select(
+        "batch_id", "item_no", F.col("z.t").alias("it"), F.col("z.n.amount").alias("_num"))
+    num = F.col("_num")
     return exploded.select(
         "batch_id",
         F.col("item_no").cast("int").alias("item_no"),

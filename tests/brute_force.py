@@ -141,9 +141,11 @@ def payroll(root: str) -> dict[tuple, tuple]:
             amt = it.get("amount")
             if isinstance(amt, str):
                 try:
-                    amt = D(amt.strip()) if amt.strip() else None
-                    if amt is not None and not amt.is_finite():
-                        bad = True
+                    if amt != amt.strip() or not amt:
+                        raise decimal.InvalidOperation
+                    amt = D(amt)
+                    if not amt.is_finite():
+                        raise decimal.InvalidOperation
                 except decimal.InvalidOperation:
                     bad = True
                     amt = None

@@ -50,3 +50,12 @@ def test_failure_json_lists_failed_items_in_order(spark):
         "batch_id long, item_no int, iin string, status string, reason string")
     got = {r.batch_id: json.loads(r.failed_details) for r in payroll.failures_json(outcomes).collect()}
     assert got == {1: [{"iin": "a", "error": "invalid_amount"}, {"iin": "b", "error": "account_not_found"}], 2: []}
+
+
+def test_amounts_are_read_exactly(spark):
+    # made-up batch with a large JSON number and a numeric string
+    batches = spark.createDataFrame(
+        [(1, "X", '[{"iin": "1", "amount": 123456789012.67}, {"iin": "2", "amount": "99.50"}]', None)],
+        "batch_id long, company_account string, items string, submitted_at timestamp_ntz")
+    got = sorted((r.item_no, r.amount, r.bad_text) for r in payroll.items(batches).collect())
+    assert [(i, str(a.normalize()), b) for i, a, b in got] == [(0, "123456789012.67", False), (1, "99.5", False)]
