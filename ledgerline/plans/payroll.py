@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.ordering import rank_by
 from ledgerline.plans.ledger import post_movements
 from ledgerline.plans.serial import decide_serially
-from ledgerline.session import new_run_dir, path_exists, write_marker
+from ledgerline.session import cut_lineage, new_run_dir, path_exists, write_marker
 from ledgerline.sources.tables import read_tables
 
 ITEM = T.ArrayType(T.StructType([
@@ -115,7 +115,9 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
         .join(comp.select("batch_id", "company_account_id", "company_balance"), "batch_id", "left")
         .join(flags, "batch_id", "left")
     )
-    x = x.withColumn("_batch_ok", F.col("company_account_id").isNotNull() & (F.col("_bad") == 0))
+    # The exploded items feed the serial check, the credits and the outcome:
+    # store them once instead of parsing and joining three times.
+    x = cut_lineage(x.withColumn("_batch_ok", F.col("company_account_id").isNotNull() & (F.col("_bad") == 0)))
     pays = x.where(F.col("_batch_ok") & _valid(F.col("amount")) & F.col("payee").isNotNull()
                    & (F.col("payee") != F.col("company_account_id")))
     # One serial "request" per batch: check the valid total, take the paid items.
