@@ -161,9 +161,11 @@ def insert_serial(target: DataFrame, rows: DataFrame, spec: TableSpec, key: str,
     current maximum, in ascending ``order`` (a unique numeric column of
     ``rows``). Returns the new table and the inserted rows with their keys."""
     top = target.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    numbered = sequence_numbers(rows.drop(key) if key in rows.columns else rows, order, key, start=int(top) + 1)
-    inserted = conform(insert_rows(target.limit(0), numbered.drop(order) if order not in
-                                   [c.name for c in spec.columns] else numbered, spec), spec)
+    numbered = sequence_numbers(rows.drop(key), order, key, start=int(top) + 1)
+    declared = {c.name for c in spec.columns}
+    if order not in declared:
+        numbered = numbered.drop(order)
+    inserted = insert_rows(target.limit(0), numbered, spec)
     return target.unionByName(inserted), inserted
 
 
