@@ -59,3 +59,31 @@ def test_request_problems(spark):
                                      "amount decimal(15,2), currency string")
     got = {r.request_seq: r.problem for r in jobs.request_problem(df).collect()}
     assert got == {1: None, 2: "missing_account", 3: "invalid_amount", 4: "missing_currency", 5: "missing_account"}
+
+
+def test_late_rows_raise_a_window_after_restart(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    state = str(tmp_path / "state")
+    hour = dt.datetime(2025, 5, 1, 14, 0)
+    first = [_txn(i, 7, 8, "1.00", "transfer", "completed", hour + dt.timedelta(minutes=i)) for i in range(1, 9)]
+    _write_part(spark, first, f"{root}/ledger_txns.parquet")
+    assert jobs.burst_alerts(spark, root, state).count() == 0
+    late = [_txn(i, 7, 8, "1.00", "transfer", "failed", hour + dt.timedelta(minutes=i)) for i in range(8, 12)]
+    _write_part(spark, late, f"{root}/ledger_txns.parquet")
+    got = [(r.from_account_id, r.window_start, r.txn_count) for r in jobs.burst_alerts(spark, root, state).collect()]
+    assert got == [(7, hour, 11)]
+
+
+def test_intake_lands_each_request_once_across_restarts(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    state = str(tmp_path / "state")
+    schema = "request_seq long, from_account string, to_account string, amount decimal(15,2), currency string, " \
+             "description string, requested_at timestamp_ntz"
+    t = dt.datetime(2025, 1, 1)
+    part1 = [(1, "A", "B", Decimal("5"), "KZT", "made-up", t), (2, " ", "B", Decimal("5"), "KZT", "made-up", t)]
+    part2 = [(1, "A", "B", Decimal("5"), "KZT", "made-up", t), (3, "A", "B", None, "KZT", "made-up", t)]
+    spark.createDataFrame(part1, schema).coalesce(1).write.mode("append").parquet(f"{root}/transfer_requests.parquet")
+    jobs.request_intake_stream_job(spark, root, state)
+    spark.createDataFrame(part2, schema).coalesce(1).write.mode("append").parquet(f"{root}/transfer_requests.parquet")
+    got = sorted((r.request_seq, r.valid, r.problem) for r in jobs.request_intake_stream_job(spark, root, state).collect())
+    assert got == [(1, True, None), (2, False, "missing_account"), (3, False, "invalid_amount")]
