@@ -39,9 +39,11 @@ def backup_tables(spark: SparkSession, root: str, destination: str,
         src.write.mode("overwrite").parquet(f"{destination}/{name}")
         copy = spark.read.parquet(f"{destination}/{name}")
         same_schema = copy.schema.simpleString() == src.schema.simpleString()
-        a = fingerprint(src).collect()[0]
-        b = fingerprint(copy).collect()[0]
-        results.append((name, int(a["rows"]), int(b["rows"]), bool(same_schema and tuple(a) == tuple(b))))
+        both = fingerprint(src).withColumn("side", F.lit("source")).unionByName(
+            fingerprint(copy).withColumn("side", F.lit("copy")))
+        prints = {r["side"]: (int(r["rows"]), r["h1"], r["h2"]) for r in both.collect()}
+        a, b = prints["source"], prints["copy"]
+        results.append((name, a[0], b[0], bool(same_schema and a == b)))
     report = spark.createDataFrame(
         results, "table_name string, source_rows bigint, copy_rows bigint, identical boolean")
     bad = [r[0] for r in results if not r[3]]
