@@ -106,3 +106,16 @@ def test_validated_append_rejects_ids_taken_by_earlier_accepted_batch(spark):
     depts = spark.createDataFrame([(5, "X", None, None)], SCHEMAS["departments"])
     got = {r.hire_date: r.accepted for r in changes.validated_batches(staff, depts).collect()}
     assert got == {d1: True, d2: False, d3: False, d4: True}
+
+
+def test_fingerprint_sees_a_changed_or_missing_row(spark):
+    from ledgerline.sources.backup import fingerprint
+
+    a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k long, v string")
+    same = spark.createDataFrame([(2, None), (1, "x"), (2, None)], "k long, v string")
+    changed = spark.createDataFrame([(1, "y"), (2, None), (2, None)], "k long, v string")
+    fewer = spark.createDataFrame([(1, "x"), (2, None)], "k long, v string")
+    fa = tuple(fingerprint(a).first())
+    assert tuple(fingerprint(same).first()) == fa
+    assert tuple(fingerprint(changed).first()) != fa
+    assert tuple(fingerprint(fewer).first()) != fa
