@@ -19,12 +19,14 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, as in a
-    bare local session, a fresh folder is created and registered so that
-    ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset in a
+    local session, a fresh folder is created and registered so that
+    ``DataFrame.checkpoint`` works too; on a cluster an unset value is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="ledgerline-")
         spark.conf.set(CHECKPOINT_KEY, root)
     sc = spark.sparkContext
