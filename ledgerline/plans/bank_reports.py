@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.ordering import rank_by
 from ledgerline.functions.sql import exact_mean
 from ledgerline.plans.ledger import distinct_txns
-from ledgerline.plans.rates import amount_in_base, rates_to_base
+from ledgerline.plans.rates import rates_to_base
 from ledgerline.sources.tables import read_tables
 
 
