@@ -173,6 +173,24 @@ def top_balances(customers: DataFrame, accounts: DataFrame, fx_rates: DataFrame,
         "full_name", "account_number", "currency", "balance", "balance_in_kzt")
 
 
+def dormant_accounts(accounts: DataFrame, ledger_txns: DataFrame, days: int = 90,
+                     as_of: dt.datetime | None = None) -> DataFrame:
+    """Active accounts with no completed movement, in or out, in the ``days``
+    before ``as_of`` (default: the newest created_at of the history), with the
+    time of their last completed movement if any."""
+    if as_of is None:
+        as_of = ledger_txns.agg(F.max("created_at")).first()[0]
+    done = ledger_txns.where(F.col("status") == "completed")
+    legs = done.select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"), "created_at")
+    last = legs.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.max("created_at").alias("last_movement"))
+    active = accounts.where(F.coalesce(F.col("is_active"), F.lit(False))).select(
+        "account_id", "account_number", "customer_id", "balance")
+    cutoff = (as_of - dt.timedelta(days=days)) if as_of is not None else None
+    j = active.join(last, "account_id", "left")
+    return j.where(F.col("last_movement").isNull() | (F.col("last_movement") <= F.lit(cutoff).cast("timestamp_ntz")))
+
+
 # ---- jobs ----------------------------------------------------------------------------------
 
 def balance_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +205,10 @@ def top_balances_job(spark: SparkSession, root: str) -> DataFrame:
     return top_balances(*read_tables(spark, root, "bank_customers", "bank_accounts", "fx_rates"))
 
 
+def dormant_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    return dormant_accounts(*read_tables(spark, root, "bank_accounts", "ledger_txns"))
+
+
 def daily_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_transactions(*read_tables(spark, root, "ledger_txns"))
 
@@ -283,3 +305,15 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY balance_in_kzt DESC NULLS LAST, account_
        full_name, account_number, currency, balance, balance_in_kzt
 FROM j ORDER BY balance_in_kzt DESC NULLS LAST, account_number LIMIT 10
 """
+
+DORMANT_ACCOUNTS_SQL = """
+WITH clock AS (SELECT MAX(created_at) AS as_of FROM ledger_txns),
+legs AS (
+  SELECT from_account_id AS account_id, created_at FROM ledger_txns WHERE status = 'completed'
+  UNION ALL
+  SELECT to_account_id, created_at FROM ledger_txns WHERE status = 'completed'),
+last AS (SELECT account_id, MAX(created_at) AS last_movement FROM legs WHERE account_id IS NOT NULL GROUP BY 1)
+SELECT a.account_id, a.account_number, a.customer_id, a.balance, l.last_movement
+FROM bank_accounts a LEFT JOIN last l ON l.account_id = a.account_id, clock
+WHERE a.is_active AND (l.last_movement IS NULL OR l.last_movement <= clock.as_of - INTERVAL 90 DAY)
+"""
