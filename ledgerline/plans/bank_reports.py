@@ -14,6 +14,12 @@ from ledgerline.plans.rates import rates_to_base
 from ledgerline.sources.tables import read_tables
 
 
+def _wall_clock(t: dt.datetime | None):
+    """A timestamp without time zone as a literal; from text, so the session
+    time zone cannot shift it."""
+    return F.lit(None if t is None else t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def balance_summary(customers: DataFrame, accounts: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per account of a known customer: holder, number, balance, currency,
     balance in KZT, the holder's daily limit, and the rank by KZT balance.
@@ -101,8 +107,7 @@ def suspicious_activity(
     start = as_of - window if as_of is not None else None
     recent = (
         ledger_txns.where(F.col("from_account_id").isNotNull())
-        .where((F.col("created_at") > F.lit(start).cast("timestamp_ntz"))
-               & (F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz")))
+        .where((F.col("created_at") > _wall_clock(start)) & (F.col("created_at") <= _wall_clock(as_of)))
         .select("transaction_id", "from_account_id")
         .dropDuplicates(["transaction_id"])
         .groupBy("from_account_id")
@@ -188,7 +193,7 @@ def dormant_accounts(accounts: DataFrame, ledger_txns: DataFrame, days: int = 90
         "account_id", "account_number", "customer_id", "balance")
     cutoff = (as_of - dt.timedelta(days=days)) if as_of is not None else None
     j = active.join(last, "account_id", "left")
-    return j.where(F.col("last_movement").isNull() | (F.col("last_movement") <= F.lit(cutoff).cast("timestamp_ntz")))
+    return j.where(F.col("last_movement").isNull() | (F.col("last_movement") <= _wall_clock(cutoff)))
 
 
 # ---- jobs ----------------------------------------------------------------------------------

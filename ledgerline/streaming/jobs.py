@@ -107,7 +107,9 @@ def burst_alerts(spark: SparkSession, root: str, state_dir: str, threshold: int
     transactions, upserted as they qualify; late rows still count."""
     txns = (read_stream(spark, root, "ledger_txns").where(F.col("from_account_id").isNotNull())
             .dropDuplicates(["transaction_id"]))
-    hour = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
+    ts = F.col("created_at")
+    # Built from the wall-clock fields, so the clock hour never depends on the session time zone.
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     counts = txns.groupBy("from_account_id", hour.alias("window_start")).agg(F.count(F.lit(1)).alias("txn_count"))
     table = VersionedTable(spark, f"{state_dir}/burst_alerts", ["from_account_id", "window_start"])
     empty = spark.createDataFrame([], "from_account_id bigint, window_start timestamp_ntz, txn_count bigint")

@@ -119,3 +119,16 @@ def test_fingerprint_sees_a_changed_or_missing_row(spark):
     assert tuple(fingerprint(same).first()) == fa
     assert tuple(fingerprint(changed).first()) != fa
     assert tuple(fingerprint(fewer).first()) != fa
+
+
+def test_clock_based_reports_ignore_the_session_time_zone(spark, data_dir):
+    from ledgerline.streaming import jobs
+    from tests.compare import assert_same_rows
+
+    root = f"{data_dir}/sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        assert_same_rows(bank_reports.suspicious_activity_job(spark, root), root, bank_reports.SUSPICIOUS_ACTIVITY_SQL)
+        assert_same_rows(jobs.burst_senders_stream_job(spark, root), root, jobs.BURST_SENDERS_STREAM_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
