@@ -28,8 +28,8 @@ from ledgerline.llm.common import documents
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a text falls into pieces that are encoded one by one: English clitics, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 200_000
-MOST_REMEMBERED = 600_000
+MOST_STATES = 300_000
+MOST_REMEMBERED = 1_200_000
 LONGEST_REMEMBERED = 64
 
 

@@ -144,7 +144,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                             links.append((centre[at], ids[at]))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("a", "part", "id", "text")
+    # The wanted ids are the small side; hashing them spares the texts a sort.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("shuffle_hash"), "id").select("a", "part", "id", "text")
     dealt = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("id") != F.col("a"))
     return dealt.mapInArrow(run, "a long, b long")
 
