@@ -27,6 +27,8 @@ ITEM = T.ArrayType(T.StructType([
 
 AMOUNTS = T.ArrayType(T.StructType([T.StructField("amount", T.DecimalType(38, 10))]))
 
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 BATCH_WIDE = ("unknown_company", "bad_amount", "insufficient_company_funds")
 
 
@@ -48,7 +50,8 @@ def items(batches: DataFrame) -> DataFrame:
     parsed = batches.select("batch_id", F.from_json("items", ITEM).alias("t"), F.from_json("items", AMOUNTS).alias("n"))
     exploded = parsed.select("batch_id", F.posexplode(F.arrays_zip("t", "n")).alias("item_no", "z")).select(
         "batch_id", "item_no", F.col("z.t").alias("it"), F.col("z.n.amount").alias("_num"))
-    num = F.col("_num")
+    # The JSON reader drops grouping commas, so only text in plain number form counts.
+    num = F.when(F.col("it.amount").rlike(PLAIN_NUMBER), F.col("_num"))
     return exploded.select(
         "batch_id",
         F.col("item_no").cast("int").alias("item_no"),
@@ -148,7 +151,7 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
     )
     return y.select(
         "batch_id", "item_no", "iin",
-        F.col("amount").cast("decimal(15,2)").alias("amount"),
+        F.col("amount").try_cast("decimal(15,2)").alias("amount"),
         F.when(reason.isNull(), "paid").otherwise("failed").alias("status"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("payee")).alias("payee_account_id"),
@@ -156,21 +159,26 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
-def summarize(outcomes: DataFrame) -> DataFrame:
-    """Per batch: paid and failed counts, failed iins in array order, status."""
+def summarize(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch: paid and failed counts, failed iins in array order, status.
+
+    A batch without items has zero counts. One item that failed for a reason
+    that concerns the whole batch makes it rejected.
+    """
     failed = F.col("status") == "failed"
     g = outcomes.groupBy("batch_id").agg(
         F.count_if(F.col("status") == "paid").alias("success_count"),
         F.count_if(failed).alias("failed_count"),
         F.array_sort(F.collect_list(F.when(failed, F.struct("item_no", "iin")))).alias("_f"),
-        F.count_if(~F.col("reason").isin(*BATCH_WIDE) | F.col("reason").isNull()).alias("_other"),
+        F.count_if(F.col("reason").isin(*BATCH_WIDE)).alias("_wide"),
     )
-    return g.select(
+    failed_iins = F.transform("_f", lambda s: s["iin"])
+    return batches.select("batch_id").distinct().join(g, "batch_id", "left").select(
         "batch_id",
-        F.when(F.col("_other") == 0, "rejected").otherwise("processed").alias("batch_status"),
-        F.col("success_count").cast("long").alias("success_count"),
-        F.col("failed_count").cast("long").alias("failed_count"),
-        F.transform("_f", lambda s: s["iin"]).alias("failed_iins"),
+        F.when(F.col("_wide") > 0, "rejected").otherwise("processed").alias("batch_status"),
+        F.coalesce("success_count", F.lit(0)).cast("long").alias("success_count"),
+        F.coalesce("failed_count", F.lit(0)).cast("long").alias("failed_count"),
+        F.coalesce(failed_iins, F.array().cast("array<string>")).alias("failed_iins"),
     )
 
 
@@ -224,7 +232,7 @@ def run_payroll(spark: SparkSession, root: str, out_dir: str) -> str:
     pay(batches, accounts, customers).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     stored = spark.read.parquet(f"{out_dir}/outcomes")
     salary_transactions(stored, ledger).write.mode("overwrite").parquet(f"{out_dir}/transactions")
-    summarize(stored).join(failures_json(stored), "batch_id").write.mode("overwrite").parquet(
+    summarize(stored, batches).join(failures_json(stored), "batch_id", "left").write.mode("overwrite").parquet(
         f"{out_dir}/batch_summary")
     moves = stored.where(F.col("status") == "paid").select(
         F.col("company_account_id").alias("from_account_id"), F.col("payee_account_id").alias("to_account_id"),
@@ -252,7 +260,7 @@ def payroll_process_job(spark: SparkSession, root: str, out_dir: str | None = No
 
 def payroll_summary_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = run_payroll(spark, root, out_dir or new_run_dir(spark, "payroll_summary"))
-    return summarize(spark.read.parquet(f"{out}/outcomes"))
+    return summarize(spark.read.parquet(f"{out}/outcomes"), *read_tables(spark, root, "payroll_batches"))
 
 
 PAYROLL_FUNDS_CHECK_SQL = """

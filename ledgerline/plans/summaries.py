@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 from ledgerline.operators.layout import write_sorted
 from ledgerline.plans.hr_reports import department_summary
 from ledgerline.plans.transfers import snapshot_diff
-from ledgerline.session import list_children, new_run_dir, read_marker, write_marker
+from ledgerline.session import list_children, new_run_dir, write_marker
 from ledgerline.sources.tables import read_table, read_tables
 
-POINTER = "_CURRENT"
+PUBLISHED = "_PUBLISHED"
 
 
 class SummaryTable:
@@ -33,14 +33,16 @@ class SummaryTable:
         self.spark, self.path, self.query, self.key = spark, path.rstrip("/"), query, key
 
     def current_version(self) -> str | None:
-        return read_marker(self.spark, f"{self.path}/{POINTER}")
+        """The newest version with a marker. Markers are only ever added, so a
+        refresh that is under way or has failed leaves the last version in place."""
+        return max(list_children(self.spark, f"{self.path}/{PUBLISHED}"), default=None)
 
     def read(self) -> DataFrame:
         """The last published version; raises before the first refresh."""
         v = self.current_version()
         if v is None:
             raise RuntimeError(f"summary at {self.path} has not been refreshed yet")
-        return self.spark.read.parquet(f"{self.path}/{v.strip()}")
+        return self.spark.read.parquet(f"{self.path}/{v}")
 
     def refresh(self) -> DataFrame:
         """Recompute, check the key, write a new version, publish it, and return
@@ -54,11 +56,11 @@ class SummaryTable:
         dups = fresh.groupBy(self.key).count().where(F.col("count") > 1).limit(1).count()
         if dups:
             raise RuntimeError(f"{self.key} is not unique in the new version; not published")
-        write_marker(self.spark, f"{self.path}/{POINTER}", name)
+        write_marker(self.spark, f"{self.path}/{PUBLISHED}/{name}")
         if prev is None:
             before = fresh.limit(0)
         else:
-            before = self.spark.read.parquet(f"{self.path}/{prev.strip()}")
+            before = self.spark.read.parquet(f"{self.path}/{prev}")
         diff = snapshot_diff(before, fresh, key=self.key, balance=fresh.columns[-1])
         diff.write.mode("overwrite").parquet(f"{self.path}/_changes/{name}")
         return self.spark.read.parquet(f"{self.path}/_changes/{name}")

@@ -85,23 +85,3 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Text of a marker file, or None when it does not exist."""
-    fs, jpath = _hadoop_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

@@ -1,9 +1,4 @@
-"""Hand-worked transfer and payroll cases on a ten-customer bank built here.
-
-Customer n owns account n; odd customers are active, even ones frozen;
-limits are 100,000 × n except customer 10 (100,000). The names, numbers and
-national ids are made up for the test.
-"""
+"""Hand-worked transfer and payroll cases on a small made-up savings bank."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -11,13 +6,17 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import payroll, transfers
+from ledgerline.plans import history, payroll, transfers
 from ledgerline.plans.ledger import post_movements
 from ledgerline.sources.tables import SCHEMAS
 
-T0 = dt.datetime(2025, 6, 1, 9, 0)
-BALANCES = [1_000_000, 2_000, 30_000, 40_000, 50_000, 60_000, 70_000, 80_000, 90_000, 150_000]
-CURRENCY = ["KZT", "USD", "KZT", "USD", "KZT", "USD", "KZT", "USD", "KZT", "KZT"]
+T0 = dt.datetime(2025, 8, 14, 7, 30)
+#: account: (status of its customer, daily limit, currency, balance)
+PEOPLE = {
+    21: ("active", 7_300, "KZT", 64_000), 22: ("blocked", 9_900, "KZT", 5_125), 23: ("active", 88_000, "KZT", 410),
+    24: ("active", 61_000, "EUR", 777), 25: ("active", 10**9, "KZT", 0),
+}
+CHAIN = range(300, 331)
 
 
 def acct(n):
@@ -26,17 +25,15 @@ def acct(n):
 
 @pytest.fixture(scope="module")
 def bank(spark):
+    people = PEOPLE | {n: ("active", 500, "KZT", 0) for n in CHAIN}
     customers = spark.createDataFrame(
-        [(n, f"{n:012d}", f"Customer {n}", None, None, "active" if n % 2 else "frozen", T0,
-          D(100_000 * (n if n < 10 else 1))) for n in range(1, 11)], SCHEMAS["bank_customers"])
+        [(n, f"{n:012d}", f"Saver {n}", None, None, status, T0, D(limit)) for n, (status, limit, _, _) in people.items()],
+        SCHEMAS["bank_customers"])
     accounts = spark.createDataFrame(
-        [(n, n, acct(n), CURRENCY[n - 1], D(BALANCES[n - 1]), True, T0, None) for n in range(1, 11)],
+        [(n, n, acct(n), currency, D(balance), True, T0, None) for n, (_, _, currency, balance) in people.items()],
         SCHEMAS["bank_accounts"])
-    rates = spark.createDataFrame(
-        [(1, "USD", "KZT", D("495"), T0, None), (2, "EUR", "KZT", D("520"), T0, None),
-         (3, "KZT", "KZT", D("1"), T0, None)], SCHEMAS["fx_rates"])
-    ledger = spark.createDataFrame([], SCHEMAS["ledger_txns"])
-    return customers, accounts, rates, ledger
+    rates = spark.createDataFrame([(1, "EUR", "KZT", D("612.5"), T0, None), (2, "USD", "KZT", D("541"), T0, None)], SCHEMAS["fx_rates"])
+    return customers, accounts, rates, spark.createDataFrame([], SCHEMAS["ledger_txns"])
 
 
 def run(spark, bank, reqs):
@@ -53,59 +50,68 @@ def run(spark, bank, reqs):
     return decided, bal, out
 
 
-def test_exactly_at_the_limit_passes(spark, bank):
-    decided, bal, _ = run(spark, bank, [(1, 3, 100_000, "KZT")])
-    assert decided == [("completed", None)]
-    assert bal[1] == D(900_000) and bal[3] == D(130_000)
-
-
-def test_rejected_request_uses_no_limit(spark, bank):
-    decided, _, _ = run(spark, bank, [(1, 3, 80_000, "KZT"), (1, 3, 50_000, "KZT"), (1, 3, 20_000, "KZT")])
+def test_exactly_at_the_limit_passes_and_a_rejected_request_uses_none_of_it(spark, bank):
+    decided, balance, _ = run(spark, bank, [(21, 23, 5_000, "KZT"), (21, 23, 2_301, "KZT"), (21, 23, 2_300, "KZT")])
     assert decided == [("completed", None), ("failed", "daily_limit_exceeded"), ("completed", None)]
+    assert (balance[21], balance[23]) == (D(56_700), D(7_710))
 
 
-def test_frozen_sender_and_receiver_checked_first(spark, bank):
-    decided, _, _ = run(spark, bank, [(2, 1, 10, "KZT")])
-    assert decided == [("failed", "customer_not_active")]
-    decided, _, _ = run(spark, bank, [(2, 99, 10, "KZT")])
-    assert decided == [("failed", "receiver_not_found")]
+def test_receiver_is_checked_before_the_senders_status(spark, bank):
+    decided, _, _ = run(spark, bank, [(22, 21, 1, "KZT"), (22, 999, 1, "KZT")])
+    assert decided == [("failed", "customer_not_active"), ("failed", "receiver_not_found")]
 
 
-def test_insufficient_funds_and_credit_funds_later_debit(spark, bank):
-    decided, _, _ = run(spark, bank, [(3, 1, 30_001, "KZT")])
-    assert decided == [("failed", "insufficient_funds")]
-    decided, bal, _ = run(spark, bank, [(1, 3, 20_000, "KZT"), (3, 5, 45_000, "KZT")])
-    assert decided == [("completed", None), ("completed", None)]
-    assert bal[3] == D(5_000)
+def test_a_credit_funds_a_later_debit(spark, bank):
+    decided, balance, _ = run(spark, bank, [(23, 21, 411, "KZT"), (21, 23, 90, "KZT"), (23, 21, 500, "KZT")])
+    assert decided == [("failed", "insufficient_funds"), ("completed", None), ("completed", None)]
+    assert balance[23] == 0
 
 
 def test_foreign_currency_converts_for_the_limit_only(spark, bank):
-    decided, bal, out = run(spark, bank, [(1, 2, 100, "USD")])
-    assert decided == [("completed", None)]
-    assert out.first().amount_kzt == D("49500.00")
-    assert bal[1] == D(999_900) and bal[2] == D(2_100)
+    decided, balance, out = run(spark, bank, [(24, 23, 99, "EUR"), (24, 23, 1, "EUR")])
+    assert decided == [("completed", None), ("failed", "daily_limit_exceeded")]
+    assert out.orderBy("request_seq").first().amount_kzt == D("60637.50")
+    assert balance[24] == D(678)
 
 
-def _batches(spark, rows):
-    return spark.createDataFrame([(i, a, items, T0) for i, a, items in rows], SCHEMAS["payroll_batches"])
+def test_an_oversized_request_fails_alone(spark, bank):
+    decided, _, out = run(spark, bank, [(25, 21, 9_999_999_999_999, "USD"), (21, 23, 10, "KZT")])
+    assert [status for status, _ in decided] == ["failed", "completed"]
+    assert out.orderBy("request_seq").first().amount_kzt is None
 
 
-def test_payroll_pays_found_accounts_and_rejects_unfunded_batch(spark, bank):
-    customers, accounts, _, _ = bank
-    first = _batches(spark, [
-        (1, acct(1), f'[{{"iin": "{3:012d}", "amount": 200000}}, {{"iin": "{2:012d}", "amount": 1000}}]')])
-    got = {(r.batch_id, r.item_no): (r.status, r.reason) for r in payroll.pay(first, accounts, customers).collect()}
-    assert got == {(1, 0): ("paid", None), (1, 1): ("failed", "account_not_found")}
-    second = _batches(spark, [
-        (2, acct(3), f'[{{"iin": "{1:012d}", "amount": 20000}}, {{"iin": "999", "amount": 20000}}]')])
-    got = {(r.batch_id, r.item_no): (r.status, r.reason) for r in payroll.pay(second, accounts, customers).collect()}
-    assert got == {(2, 0): ("failed", "insufficient_company_funds"), (2, 1): ("failed", "insufficient_company_funds")}
+def test_thirty_transfers_that_wait_for_each_other_settle(spark, bank):
+    decided, _, _ = run(spark, bank, [(n, n + 1, 100, "KZT") for n in CHAIN[:-1]])
+    assert decided == [("failed", "insufficient_funds")] * 30
+
+
+def test_thirty_nested_roles_are_all_held(spark):
+    edges = spark.createDataFrame([(f"r{n}", f"r{n + 1}") for n in range(30)], "member string, role string")
+    depth = {r.role: r.depth for r in history.role_closure(edges).where("member = 'r0'").collect()}
+    assert depth == {f"r{n}": n for n in range(1, 31)}
 
 
-def test_an_earlier_batch_can_fund_a_later_one(spark, bank):
+def pay(spark, bank, *batches):
     customers, accounts, _, _ = bank
-    both = _batches(spark, [
-        (1, acct(1), f'[{{"iin": "{3:012d}", "amount": 200000}}]'),
-        (2, acct(3), f'[{{"iin": "{1:012d}", "amount": 20000}}, {{"iin": "{5:012d}", "amount": 20000}}]')])
-    got = {(r.batch_id, r.item_no): r.status for r in payroll.pay(both, accounts, customers).collect()}
-    assert got == {(1, 0): "paid", (2, 0): "paid", (2, 1): "paid"}
+    rows = [(n, acct(company), items, T0) for n, (company, items) in enumerate(batches, 1)]
+    table = spark.createDataFrame(rows, SCHEMAS["payroll_batches"])
+    out = payroll.pay(table, accounts, customers)
+    return {(r.batch_id, r.item_no): r.reason for r in out.collect()}, {r.batch_id: r for r in payroll.summarize(out, table).collect()}
+
+
+def item(n, amount):
+    return f'{{"iin": "{n:012d}", "amount": {amount}}}'
+
+
+def test_payroll_pays_known_payees_and_an_earlier_batch_funds_a_later_one(spark, bank):
+    got, _ = pay(spark, bank, (21, f"[{item(23, 3000)}, {item(9, 1)}]"), (23, f"[{item(21, 3410)}]"), (23, f"[{item(21, 1)}]"))
+    assert got == {(1, 0): None, (1, 1): "account_not_found", (2, 0): None, (3, 0): "insufficient_company_funds"}
+
+
+def test_odd_payroll_batches_each_get_a_summary(spark, bank):
+    grouped, huge = item(23, '"1,000"'), item(23, "99999999999999999999")
+    got, summary = pay(spark, bank, (21, f"[{grouped}, {item(23, 5)}]"), (21, "[]"), (21, f"[{huge}]"), (21, f"[{item(23, 5)}]"))
+    assert got == {(1, 0): "bad_amount", (1, 1): "bad_amount", (3, 0): "insufficient_company_funds", (4, 0): None}
+    assert {n: (r.batch_status, r.success_count, r.failed_count) for n, r in summary.items()} == {
+        1: ("rejected", 0, 2), 2: ("processed", 0, 0), 3: ("rejected", 0, 1), 4: ("processed", 1, 0)}
+    assert summary[2].failed_iins == []
