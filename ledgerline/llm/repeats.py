@@ -123,12 +123,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "anchor", "start", "piece"])
 
     def scan(rows: list[tuple]) -> pa.RecordBatch:
-        spans = []
+        spans, merged = [], []
         for length, places in maximal_repeats([r[3] for r in rows]):
             spots = sorted({(rows[p][0], rows[p][2] + offset) for p, offset in places})
             spans += [(doc_id, start, start + length) for doc_id, start in spots[1:]]
-        spans = list(set(spans))
-        return pa.RecordBatch.from_arrays([pa.array([s[k] for s in spans], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "end"])
+        for doc_id, start, end in sorted(spans):
+            if merged and merged[-1][0] == doc_id and start <= merged[-1][2]:
+                merged[-1][2] = max(merged[-1][2], end)
+            else:
+                merged.append([doc_id, start, end])
+        return pa.RecordBatch.from_arrays([pa.array([s[k] for s in merged], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "end"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
