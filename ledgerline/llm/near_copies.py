@@ -8,8 +8,9 @@ variance, and once the largest value is below k no later visit can matter.
 
 Texts that agree on all values of a band are candidates. Equal sets are one
 class with one representative. In each bucket the member with the most company
-is compared with all others first; only members that are still in different
-groups are then compared with each other. Every link rests on the full sets.
+is compared with all others first. Of the members that are still in different
+groups, only those are then compared with each other that hold enough shingles
+in common with other groups to be linked at all. Every link rests on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ MIN_PERCENT = 85
 BANDS, BAND_ROWS = 32, 6
 SLOTS = BANDS * BAND_ROWS
 MEMBERS_PER_PART = 512
+PRUNINGS = 2
 _U64 = np.uint64
 _FRACTION = _U64(40)
 
@@ -150,6 +152,32 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def linkable(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The members (``id``, ``n_shingles``, ``root``) that may still have a link to another group, with ``shared``.
+
+    ``shared`` counts a text's shingles that a member of another group also has,
+    so no link to another group can rest on more. Texts for which that is too few
+    go, and the rest is counted again without them. No possible link is lost.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(3)):
+                keys, bounds = shingle_sets(block)
+                at = pa.array(owners(bounds) + block.first)
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).take(at) for k in range(3)), pa.array(keys.view(np.int64))], ["id", "root", "n_shingles", "shingle"])
+
+    members = members.select("id", "root", "n_shingles").distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members.hint("shuffle_hash"), "id").select("id", "root", "n_shingles", "text")
+    held = stored(texts.mapInArrow(run, "id long, root long, n_shingles long, shingle long"), "near-shingles")
+    for _ in range(PRUNINGS):
+        common = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("shingle")
+        counts = held.join(stored(common, "near-common"), "shingle").groupBy("id").agg(F.count("*").alias("shared"), F.min("n_shingles").alias("n"))
+        left = stored(counts.filter(100 * F.col("shared") >= MIN_PERCENT * F.col("n")).select("id", "shared"), "near-linkable")
+        held = held.join(left.select("id"), "id", "left_semi")
+    return left
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Group of every document: doc_id, ``n_shingles``, ``component_id`` (smallest linked doc_id) and ``kept``.
 
@@ -181,8 +209,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).select("bucket", "id", "n_shingles", "root")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
     placed = stored(placed.join(mixed, "bucket"), "near-open")
-    left, right = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n_shingles", "root")]) for side in "xy")
-    second = left.join(right, "bucket").filter((F.col("x_id") < F.col("y_id")) & (F.col("x_root") != F.col("y_root")) & comparable("x_n_shingles", "y_n_shingles"))
+    placed = stored(placed.join(linkable(placed, docs), "id"), "near-open")
+    left, right = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n_shingles", "root", "shared")]) for side in "xy")
+    most = F.least("x_shared", "y_shared")
+    enough = 100 * most >= MIN_PERCENT * (F.col("x_n_shingles") + F.col("y_n_shingles") - most)
+    second = left.join(right, "bucket").filter((F.col("x_id") < F.col("y_id")) & (F.col("x_root") != F.col("y_root")) & comparable("x_n_shingles", "y_n_shingles") & enough)
     second = second.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct()
     tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = stored(second.join(tested, ["a", "b"], "left_anti"), "near-pairs")
