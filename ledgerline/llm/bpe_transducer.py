@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -196,6 +197,9 @@ def _shared_tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> Callabl
     def get() -> Tokenizer:
         if name not in _ready:
             _ready[name] = Tokenizer(sent.value)
+            # The tokenizer's tables hold no cycles; searching them for some after every few pieces takes a sixth of the time.
+            gc.freeze()
+            gc.set_threshold(200_000, 50)
         return _ready[name]
 
     return get
