@@ -11,6 +11,7 @@ from ledgerline.functions.ordering import rank_by
 from ledgerline.functions.sql import exact_mean
 from ledgerline.plans.ledger import distinct_txns
 from ledgerline.plans.rates import rates_to_base
+from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_tables
 
 
@@ -98,7 +99,6 @@ def suspicious_activity(
     report as of the end of the data. Rows without a sender, or whose sender account
     or customer is missing, drop out.
     """
-    t = distinct_txns(ledger_txns)
     if as_of is None:
         # One scalar: copies share created_at, so no de-duplication is needed for it.
         as_of = ledger_txns.agg(F.max("created_at")).first()[0]
@@ -115,8 +115,14 @@ def suspicious_activity(
         .where(F.col("n") > max_recent)
         .select(F.col("from_account_id").alias("busy_id"))
     )
-    flagged = t.join(recent, t["from_account_id"] == recent["busy_id"], "left")
-    picked = flagged.where((F.col("amount_kzt") > threshold) | F.col("busy_id").isNotNull()).drop("busy_id")
+    # Stored, the busy senders have a measured size, so the planner can send a short
+    # list to the history instead of shuffling the history; copies go after the filter.
+    spark = ledger_txns.sparkSession
+    path = new_run_dir(spark, "busy_senders")
+    recent.write.parquet(path)
+    busy = spark.read.schema(recent.schema).parquet(path)
+    flagged = ledger_txns.join(busy, F.col("from_account_id") == F.col("busy_id"), "left")
+    picked = distinct_txns(flagged.where((F.col("amount_kzt") > threshold) | F.col("busy_id").isNotNull()).drop("busy_id"))
     owners = accounts.select(F.col("account_id").alias("from_account_id"), "customer_id").join(
         customers.select("customer_id", "full_name"), "customer_id"
     )

@@ -111,10 +111,16 @@ def _payload_decoder():
 
     def members(text: str):
         try:
-            doc = json.loads(text, object_pairs_hook=Obj, parse_float=Raw, parse_int=Raw,
-                             parse_constant=reject_constant)
-        except ValueError:
+            found = decode(text)
+            for k, v in found:
+                (k + (v or "")).encode()
+            return found
+        except (ValueError, RecursionError):
             return None
+
+    def decode(text: str):
+        doc = json.loads(text, object_pairs_hook=Obj, parse_float=Raw, parse_int=Raw,
+                         parse_constant=reject_constant)
         if not isinstance(doc, Obj):
             return []
         last: dict[str, object] = {}
@@ -160,8 +166,9 @@ _members, _explode = _payload_decoder()
 
 def payload_members(text: str):
     """Top-level members of a JSON object as (key, value-text) pairs, the last
-    of a repeated key winning; None when ``text`` is not JSON; [] when it is
-    JSON but not an object. Numbers keep their written text, strings are
+    of a repeated key winning; None when ``text`` is not JSON, is nested too
+    deeply to read or holds half a surrogate pair, which no string column can
+    store; [] when it is JSON but not an object. Numbers keep their written text, strings are
     decoded, nested objects and arrays become compact JSON."""
     return _members(text)
 

@@ -20,6 +20,14 @@ def test_non_objects_and_garbage():
     assert payload_members('{"v": NaN}') is None
 
 
+def test_unreadable_payloads_do_not_stop_the_others(spark):
+    # payloads made up for the test: nested far too deeply, and half a surrogate pair
+    deep, half = '{"a": ' + "[" * 200_000 + "]" * 200_000 + "}", '{"a": "\\ud800"}'
+    audit = spark.createDataFrame([(1, deep), (2, half), (3, '{"a": 1}')], "log_id long, new_values string")
+    rows = {tuple(r) for r in summaries.payload_index(audit).collect()}
+    assert rows == {(1, None, None, True), (2, None, None, True), (3, "a", "1", False)}
+
+
 def test_index_finds_exactly_the_rows_with_a_member(spark, sf001):
     idx = summaries.audit_payload_index_job(spark, sf001)
     rows = idx.collect()
