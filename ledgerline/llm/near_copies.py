@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import documents, stored
@@ -209,11 +209,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).select("bucket", "id", "n_shingles", "root")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
     placed = stored(placed.join(mixed, "bucket"), "near-open")
-    placed = stored(placed.join(linkable(placed, docs), "id"), "near-open")
-    left, right = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n_shingles", "root", "shared")]) for side in "xy")
+    placed = placed.join(linkable(placed, docs), "id").withColumn("buckets", F.collect_set("bucket").over(Window.partitionBy("id")))
+    placed = stored(placed, "near-open")
+    left, right = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n_shingles", "root", "shared", "buckets")]) for side in "xy")
     most = F.least("x_shared", "y_shared")
     enough = 100 * most >= MIN_PERCENT * (F.col("x_n_shingles") + F.col("y_n_shingles") - most)
-    second = left.join(right, "bucket").filter((F.col("x_id") < F.col("y_id")) & (F.col("x_root") != F.col("y_root")) & comparable("x_n_shingles", "y_n_shingles") & enough)
+    # Of all buckets that two texts share, one names the pair.
+    once = F.col("bucket") == F.array_min(F.array_intersect("x_buckets", "y_buckets"))
+    second = left.join(right, "bucket").filter((F.col("x_id") < F.col("y_id")) & (F.col("x_root") != F.col("y_root")) & comparable("x_n_shingles", "y_n_shingles") & enough & once)
     second = second.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct()
     tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = stored(second.join(tested, ["a", "b"], "left_anti"), "near-pairs")
