@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import documents, stored
-from ledgerline.llm.text_arrays import Block, blocks
+from ledgerline.llm.text_arrays import Block, blocks, scramble
 
 LENGTH = 100
 ANCHOR_BYTES = 40
@@ -54,6 +54,22 @@ def tiles(block: Block) -> tuple[np.ndarray, ...]:
     return owner, grams[anchor[starts]].view(np.int64), block.hashes(starts, ends).view(np.int64), starts - block.starts[owner], ends - starts
 
 
+def spread_later(ids: np.ndarray, anchor: np.ndarray, tile: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tiles also start earlier among the given ones, and the anchors with those tiles' replaced.
+
+    Such a tile needs no other to be judged, so it gets an anchor of its own. Of a
+    passage that fills the corpus, only one tile for each block keeps the shared anchor.
+    """
+    order = np.lexsort((start, ids, tile))
+    new = np.ones(len(order), bool)
+    new[1:] = (tile[order][1:] != tile[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.zeros(len(order), bool)
+    later[order] = (ids[order] != ids[first]) | (start[order] != start[first])
+    own = scramble(scramble(ids.astype(np.uint64)) + start.astype(np.uint64)).view(np.int64)
+    return later, np.where(later, own, anchor)
+
+
 def maximal_repeats(pieces: list[bytes], least: int = LENGTH) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Length and all occurrences (piece, offset) of every maximal repeat of at least ``least`` bytes.
 
@@ -94,20 +110,21 @@ def maximal_repeats(pieces: list[bytes], least: int = LENGTH) -> Iterator[tuple[
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (doc_id, start, end, in bytes) that cover every 100-byte string with an earlier occurrence."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    names = ["doc_id", "anchor", "tile", "start", "length"]
+    names = ["doc_id", "anchor", "tile", "start", "length", "later"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 owner, anchor, tile, start, length = tiles(block)
-                ids = batch.column(0).take(pa.array(owner + block.first))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor), pa.array(tile), pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32))], names)
+                ids = batch.column(0).to_numpy()[owner + block.first]
+                later, anchor = spread_later(ids, anchor, tile, start)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, anchor, tile, start.astype(np.int32), length.astype(np.int32), later))], names)
 
     place = F.struct("doc_id", "start")
-    found = docs.mapInArrow(cut, "doc_id long, anchor long, tile long, start int, length int")
+    found = docs.mapInArrow(cut, "doc_id long, anchor long, tile long, start int, length int, later boolean")
     one_anchor = Window.partitionBy("anchor")
     found = found.withColumn("varied", F.min("tile").over(one_anchor) != F.max("tile").over(one_anchor))
-    found = found.withColumn("later", place > F.min(place).over(Window.partitionBy("anchor", "tile")))
+    found = found.withColumn("later", F.col("later") | (place > F.min(place).over(Window.partitionBy("anchor", "tile"))))
     found = stored(found.filter("later or varied"), "repeats-tiles")
     whole = found.filter("later").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
 
