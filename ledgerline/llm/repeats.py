@@ -24,9 +24,17 @@ from ledgerline.llm.text_arrays import Block, blocks, scramble
 LENGTH = 100
 ANCHOR_BYTES = 40
 CHUNK_BYTES = 1 << 20
+PART_ROWS = 128
 _SPAN = "doc_id long, start int, end int"
 
 
+def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of a few texts each, so that Python copies of the texts stay small."""
+    for batch in batches:
+        for first in range(0, len(batch), PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+
+
 def tiles(block: Block) -> tuple[np.ndarray, ...]:
     """Text number, anchor hash, tile hash, start (in its text) and length of every tile of a block."""
     size, width = len(block.data), LENGTH - ANCHOR_BYTES + 1
@@ -132,12 +140,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = found.filter("not later").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("tiles"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        for batch in parts(batches):
+            rows = []
             for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
-                rows = [(doc_id, p["anchor"], p["start"], data[p["start"] : p["start"] + p["length"]]) for p in places]
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "anchor", "start", "piece"])
+                rows += [(doc_id, p["anchor"], p["start"], data[p["start"] : p["start"] + p["length"]]) for p in places]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "anchor", "start", "piece"])
 
     def scan(rows: list[tuple]) -> pa.RecordBatch:
         spans, merged = [], []
@@ -177,7 +186,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spans = stored(repeated_spans(docs), "repeats-spans").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        for batch in parts(batches):
+            rows = []
             for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns)):
                 data, kept, at, runs, removed = (text or "").encode(), [], 0, 0, 0
                 last = -1
@@ -188,9 +199,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     removed += max(0, end - max(start, at))
                     at = last = max(at, end)
                 kept.append(data[at:])
-                values = (doc_id, len(data), removed, runs, b"".join(kept))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((doc_id, len(data), removed, runs, b"".join(kept)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(spans.hint("shuffle_hash"), "doc_id", "left")
     return rows.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
