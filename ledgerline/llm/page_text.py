@@ -30,24 +30,35 @@ BLOCKS = frozenset(
 NOT_TEXT = frozenset(
     "head script style noscript template svg math iframe object canvas audio video nav footer aside form button select textarea dialog menu search".split()
 )
-#: Words in class, id or role that mark a part of a page as something else than its main text.
+#: Class names, ids and roles, or their last parts, that mark a part of a page as something else than its main text.
 NOT_MAIN = frozenset(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert "
     "popup modal overlay newsletter subscribe subscription signup login sidebar menu menubar nav navbar navigation breadcrumb breadcrumbs pagination "
     "pager toolbar footer masthead comment comments commentlist discussion disqus respond replies reply social share sharing related recommended "
     "recommendations widget complementary contentinfo dialog search form hidden".split()
 )
+#: Those of them under which a page shows articles of others.
+OTHERS = frozenset("comment comments commentlist discussion disqus respond replies reply related recommended recommendations".split())
+#: Names that begin so tell what a part has beside it or lacks, not what it is.
+STATES = frozenset("has with without no".split())
 #: An element that opens closes open ones of these tags, unless a container stands between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("html body table ul ol dl select td th div section article aside nav header footer main form blockquote".split())
 
 
+def _marks(name: str) -> set[str]:
+    """A class name, id or role as one word, and its last part."""
+    parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+    return {"".join(parts), parts[-1]} if parts and parts[0] not in STATES else set()
+
+
 class _Page(HTMLParser):
     """Reads a page into flat lists: elements (parents first) and pieces of text with their element and block."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.names, self.parents, self.hashes = ["#page"], [frozenset()], [-1], [b""]
+        self.kinds, self.marks, self.in_article = ["#page"], [frozenset()], [False]
         self.texts: list[tuple[int, int, str]] = []
         self._open, self._inside, self._block = [0], {0: []}, 0
         self.feed(html)
@@ -84,10 +95,19 @@ class _Page(HTMLParser):
             return
         words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())) if words else set()
+        parent = self._open[-1]
+        in_article = self.in_article[parent] or self.tags[parent] == "article"
+        # Inside an article, ids name its sections and headings.
+        telling = ("class", "role") if in_article else ("class", "id", "role")
+        marks = set().union(*(_marks(name) for k, v in attrs if k in telling for name in (v or "").split())) if names else set()
         if any(k == "hidden" for k, _ in attrs):
             names.add("hidden")
+            marks.add("hidden")
         self._inside[len(self.tags)] = []
-        self.parents.append(self._open[-1])
+        self.parents.append(parent)
+        self.kinds.append("main" if ("role", "main") in attrs else tag)
+        self.marks.append(frozenset(marks))
+        self.in_article.append(in_article)
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.names.append(frozenset(names))
@@ -113,6 +133,41 @@ def _number(digest: bytes) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
+def _boilerplate(page: _Page) -> list[bool]:
+    """Which elements their tag or a name marks as something else than main text.
+
+    Names and forms do not count for an article and what holds an article or main
+    element, unless the name is one for articles of others and the page has one of
+    its own. A form with most of the page's text is the page itself.
+    """
+    count = len(page.tags)
+    holds, size = [False] * count, [0] * count
+    if "form" in page.tags:
+        for element, _, data in page.texts:
+            size[element] += len(data.strip())
+    for i in range(count - 1, 0, -1):
+        parent = page.parents[i]
+        holds[parent] = holds[parent] or holds[i] or page.kinds[i] in ("article", "main")
+        if page.tags[i] == "form" or page.tags[i] not in NOT_TEXT:
+            size[parent] += size[i]
+    others = [False]
+    for i in range(1, count):
+        others.append(bool(others[page.parents[i]] or page.marks[i] & OTHERS or (page.tags[i] in NOT_TEXT and page.tags[i] != "form")))
+    has_own = any(tag == "article" and not other for tag, other in zip(page.tags, others))
+    found = [False]
+    for i in range(1, count):
+        tag, marks = page.tags[i], page.marks[i]
+        if tag in NOT_TEXT and tag != "form":
+            found.append(True)
+        elif page.kinds[i] in ("html", "body", "main"):
+            found.append(False)
+        elif not page.in_article[i] and (tag == "article" or holds[i]):
+            found.append(has_own and bool(marks & OTHERS))
+        else:
+            found.append(bool(marks & NOT_MAIN) or (tag == "form" and 2 * size[i] <= size[0]))
+    return found
+
+
 def subtree_hashes(html: str | None) -> set[int]:
     """Hashes of all block elements of a page, but for those that hold the page as a whole."""
     page = _Page(html or "")
@@ -126,14 +181,14 @@ def main_text(html: str | None, template: Iterable[int] | None = None) -> str:
     its whole body. White space inside a block becomes one space.
     """
     page, template = _Page(html or ""), frozenset(template or ())
+    boiler = _boilerplate(page)
     gone, article, main = [False], [False], [False]
     for i in range(1, len(page.tags)):
-        tag, names, parent = page.tags[i], page.names[i], page.parents[i]
-        whole = tag in ("html", "body", "main")
-        boiler = tag in NOT_TEXT or (not whole and names & NOT_MAIN) or (tag == "header" and not article[parent])
-        gone.append(bool(gone[parent] or boiler or (not whole and tag != "article" and _number(page.hashes[i]) in template)))
+        tag, kind, parent = page.tags[i], page.kinds[i], page.parents[i]
+        whole = kind in ("html", "body", "main", "article")
+        gone.append(bool(gone[parent] or boiler[i] or (tag == "header" and not article[parent]) or (not whole and _number(page.hashes[i]) in template)))
         article.append(not gone[i] and (article[parent] or tag == "article"))
-        main.append(not gone[i] and (main[parent] or tag == "main" or "main" in names))
+        main.append(not gone[i] and (main[parent] or kind == "main" or "main" in page.names[i]))
     shown = [t for t in page.texts if not gone[t[0]]]
     for scope in (article, main):
         inside = [t for t in shown if scope[t[0]]]
