@@ -28,9 +28,9 @@ from ledgerline.llm.text_arrays import Block, blocks, owners, scramble, windows
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
-#: At a similarity of 0.85, a pair shares no band with a chance of 3 in 10 million.
-BANDS, BAND_ROWS = 32, 6
-SLOTS = BANDS * BAND_ROWS
+SLOTS = 192
+#: Highest chance that a pair at the lowest similarity shares no band.
+MISSED = 3e-7
 MEMBERS_PER_PART = 512
 PRUNINGS = 2
 _U64 = np.uint64
@@ -91,10 +91,17 @@ def signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return signature
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def banding(min_percent: int) -> tuple[int, int]:
+    """Number of bands and rows of each: as many rows as still find all but ``MISSED`` of the pairs at the limit."""
+    rows = max((r for r in range(1, SLOTS + 1) if (1 - (min_percent / 100) ** r) ** (SLOTS // r) <= MISSED), default=1)
+    return SLOTS // rows, rows
+
+
+def sketches(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Size, two digests and band hashes of every document's shingle set."""
+    n_bands, n_rows = banding(min_percent)
     names = ["doc_id", "n_shingles", "digest_1", "digest_2", "bands"]
-    band_salts = np.arange(1, BANDS + 1, dtype=np.uint64) * _U64(0xE7037ED1A0B428DB)
+    band_salts = np.arange(1, n_bands + 1, dtype=np.uint64) * _U64(0xE7037ED1A0B428DB)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,19 +111,19 @@ def sketches(docs: DataFrame) -> DataFrame:
                 for salt in (3, 5):
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(keys * _U64(salt)), dtype=np.uint64)])
                     digests.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
-                rows = signatures(keys, bounds).reshape(len(block), BANDS, BAND_ROWS)
-                mixed = np.zeros((len(block), BANDS), np.uint64)
-                for k in range(BAND_ROWS):
+                rows = signatures(keys, bounds)[:, : n_bands * n_rows].reshape(len(block), n_bands, n_rows)
+                mixed = np.zeros((len(block), n_bands), np.uint64)
+                for k in range(n_rows):
                     mixed = scramble(mixed + rows[:, :, k])
                 bands = scramble(mixed + band_salts).view(np.int64).reshape(-1)
-                ends = pa.array(np.arange(len(block) + 1, dtype=np.int32) * BANDS)
+                ends = pa.array(np.arange(len(block) + 1, dtype=np.int32) * n_bands)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(np.diff(bounds).astype(np.int64)), *map(pa.array, digests), pa.ListArray.from_arrays(ends, pa.array(bands))], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough.
 
     Each text goes once to every ``a`` that it is compared with. The partners of
@@ -142,7 +149,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     elif current == (centre[at], part[at]) and len(base):
                         place = np.minimum(np.searchsorted(base, own), len(base) - 1)
                         common = int((base[place] == own).sum())
-                        if 100 * common >= MIN_PERCENT * (len(base) + len(own) - common):
+                        if 100 * common >= min_percent * (len(base) + len(own) - common):
                             links.append((centre[at], ids[at]))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -152,7 +159,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def linkable(members: DataFrame, docs: DataFrame) -> DataFrame:
+def linkable(members: DataFrame, docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The members (``id``, ``n_shingles``, ``root``) that may still have a link to another group, with ``shared``.
 
     ``shared`` counts a text's shingles that a member of another group also has,
@@ -173,21 +180,22 @@ def linkable(members: DataFrame, docs: DataFrame) -> DataFrame:
     for _ in range(PRUNINGS):
         common = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("shingle")
         counts = held.join(stored(common, "near-common"), "shingle").groupBy("id").agg(F.count("*").alias("shared"), F.min("n_shingles").alias("n"))
-        left = stored(counts.filter(100 * F.col("shared") >= MIN_PERCENT * F.col("n")).select("id", "shared"), "near-linkable")
+        left = stored(counts.filter(100 * F.col("shared") >= min_percent * F.col("n")).select("id", "shared"), "near-linkable")
         held = held.join(left.select("id"), "id", "left_semi")
     return left
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group of every document: doc_id, ``n_shingles``, ``component_id`` (smallest linked doc_id) and ``kept``.
 
+    Two documents are linked if they share at least ``min_percent`` of their shingles.
     Documents without words are alone. Rows that repeat an id count as one
     document and each get its group. A row without an id joins the group of an
     equal text, if there is one, and never stays for it. An empty table gives an
     empty result.
     """
     docs = docs.select("doc_id", "text")
-    known = stored(sketches(docs), "near-sketches")
+    known = stored(sketches(docs, min_percent), "near-sketches")
     same_set = ["n_shingles", "digest_1", "digest_2"]
     classes = stored(known.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")), "near-classes")
 
@@ -199,28 +207,28 @@ def near_copies(docs: DataFrame) -> DataFrame:
     centres = stored(centres.select("bucket", (-F.col("c.id")).alias("a"), F.col("c.n_shingles").alias("a_size")), "near-centres")
 
     def comparable(x: str, y: str) -> Column:
-        return 100 * F.least(x, y) >= MIN_PERCENT * F.greatest(x, y)
+        return 100 * F.least(x, y) >= min_percent * F.greatest(x, y)
 
     first = members.join(centres, "bucket").filter((F.col("id") != F.col("a")) & comparable("n_shingles", "a_size"))
     first = stored(first.select("a", F.col("id").alias("b")).distinct(), "near-pairs")
-    links = stored(confirmed(first, docs), "near-links")
+    links = stored(confirmed(first, docs, min_percent), "near-links")
 
     roots = stored(grouped(links), "near-roots")
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).select("bucket", "id", "n_shingles", "root")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
     placed = stored(placed.join(mixed, "bucket"), "near-open")
-    placed = placed.join(linkable(placed, docs), "id").withColumn("buckets", F.collect_set("bucket").over(Window.partitionBy("id")))
+    placed = placed.join(linkable(placed, docs, min_percent), "id").withColumn("buckets", F.collect_set("bucket").over(Window.partitionBy("id")))
     placed = stored(placed, "near-open")
     left, right = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n_shingles", "root", "shared", "buckets")]) for side in "xy")
     most = F.least("x_shared", "y_shared")
-    enough = 100 * most >= MIN_PERCENT * (F.col("x_n_shingles") + F.col("y_n_shingles") - most)
+    enough = 100 * most >= min_percent * (F.col("x_n_shingles") + F.col("y_n_shingles") - most)
     # Of all buckets that two texts share, one names the pair.
     once = F.col("bucket") == F.array_min(F.array_intersect("x_buckets", "y_buckets"))
     second = left.join(right, "bucket").filter((F.col("x_id") < F.col("y_id")) & (F.col("x_root") != F.col("y_root")) & comparable("x_n_shingles", "y_n_shingles") & enough & once)
     second = second.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct()
     tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = stored(second.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-    roots = stored(grouped(links.union(confirmed(second, docs))), "near-roots")
+    roots = stored(grouped(links.union(confirmed(second, docs, min_percent))), "near-roots")
 
     groups = classes.join(roots, "id", "left").select(*same_set, F.coalesce("root", "id").alias("component_id"))
     return (
@@ -236,7 +244,7 @@ def near_copies_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_copies(documents(spark, sf_dir))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One document of every group, with the columns it came with; rows without an id stay."""
-    gone = near_copies(docs).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("_gone")).distinct()
+    gone = near_copies(docs, min_percent).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(stored(gone, "near-gone"), F.col("doc_id") == F.col("_gone"), "left_anti")

@@ -18,7 +18,7 @@ def plain_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def plain_groups(texts):
+def plain_groups(texts, percent=85):
     sets = {i: plain_set(t) for i, t in texts.items()}
     root = {i: i for i in sets}
 
@@ -29,7 +29,7 @@ def plain_groups(texts):
 
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     return {i: (len(sets[i]), find(i)) for i in sets}
@@ -67,6 +67,14 @@ def test_groups_match_all_pairs(spark, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_groups_at_another_limit(spark):
+    texts = made_up_texts()
+    expected = plain_groups(texts, 80)
+    assert expected != plain_groups(texts)
+    rows = near_copies.near_copies(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(4)
     words = [f"w{rng.randrange(10**6)}" for _ in range(300)]

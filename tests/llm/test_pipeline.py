@@ -4,6 +4,13 @@ import corpus_pipeline
 from ledgerline.llm.common import word_count
 
 
+def test_near_copies_from_80_percent_go(spark, data_dir):
+    words = [f"w{i}" for i in range(100)]
+    changed = [{30: "x", 60: "y"}.get(i, w) for i, w in enumerate(words)]  # 86 of 106 five-word runs in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, data_dir).collect()] == [1]
+
+
 def test_stages_pass_documents_on(spark, data_dir, odd_docs, no_docs):
     folder = f"{data_dir}/sf0.001"
     for docs in (odd_docs, no_docs):
