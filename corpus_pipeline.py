@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Count each document's tokens and fingerprint its ids and its decoded text."""
-    return token_digests(docs).drop("text")
+    """Replace each text by its token ids, with their number and digests of the ids and the decoded text."""
+    return token_digests(docs, with_tokens=True).drop("text")
 
 
 STAGES = [

@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MOST_STATES = 300_000
 MOST_REMEMBERED = 1_200_000
 LONGEST_REMEMBERED = 64
+TOKENS = StructField("tokens", ArrayType(IntegerType()))
 
 
 class Transducer:
@@ -219,16 +220,19 @@ def _append(docs: DataFrame, source: str, fields: list[StructField], make: Calla
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *fields]))
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)))
+
+
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``tokens``, the token ids of each text; none for a null or empty text."""
     tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_dir)
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        ids = [tokenizer().encode(t or "").astype(np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))]
+        return [_id_lists([tokenizer().encode(t or "") for t in texts.to_pylist()])]
 
-    return _append(docs, "text", [StructField("tokens", ArrayType(IntegerType()))], make)
+    return _append(docs, "text", [TOKENS], make)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -241,26 +245,30 @@ def decode_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return _append(docs, "tokens", [StructField("decoded", StringType())], make)
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None, with_tokens: bool = False) -> DataFrame:
     """Encode and decode every text, and add the number of tokens and SHA-256 digests of both results.
 
-    One pass, in which the ids never leave the worker. A null text is empty.
+    One pass, in which the ids only leave the worker if ``with_tokens`` asks for
+    them as ``tokens``. A null text is empty.
     """
     tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_dir)
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        counts, ids_sha, decoded_sha = [], [], []
+        counts, ids_sha, decoded_sha, tokens = [], [], [], []
         for text in texts:
             ids = tokenizer().encode(text.as_py() or "")
             decoded = hashlib.sha256()
             for part in tokenizer().decode(ids[i : i + 65_536].tolist() for i in range(0, len(ids), 65_536)):
                 decoded.update(part.encode())
             counts.append(len(ids))
+            if with_tokens:
+                tokens.append(ids)
             ids_sha.append(hashlib.sha256(ids.tobytes()).hexdigest())
             decoded_sha.append(decoded.hexdigest())
-        return [pa.array(counts, pa.int32()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())]
+        made = [pa.array(counts, pa.int32()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())]
+        return [*made, _id_lists(tokens)] if with_tokens else made
 
-    fields = [StructField("n_tokens", IntegerType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+    fields = [StructField("n_tokens", IntegerType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType()), *[TOKENS] * with_tokens]
     return _append(docs, "text", fields, make).withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline: every stage takes odd rows, and its decisions take effect."""
 
 import corpus_pipeline
+from ledgerline.llm.bpe_transducer import decode_tokens
 from ledgerline.llm.common import word_count
 
 
@@ -11,6 +12,14 @@ def test_near_copies_from_80_percent_go(spark, data_dir):
     assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, data_dir).collect()] == [1]
 
 
+def test_last_stage_gives_token_ids(spark, data_dir, odd_docs):
+    rows = corpus_pipeline.tokenize(spark, odd_docs, data_dir).select("doc_id", "tokens", "n_tokens")
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    decoded = decode_tokens(rows).collect()
+    assert len(decoded) == odd_docs.count()
+    assert all(r.decoded == texts[r.doc_id] and len(r.tokens) == r.n_tokens for r in decoded)
+
+
 def test_stages_pass_documents_on(spark, data_dir, odd_docs, no_docs):
     folder = f"{data_dir}/sf0.001"
     for docs in (odd_docs, no_docs):
