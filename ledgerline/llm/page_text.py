@@ -1,17 +1,20 @@
 """The main text of web pages, without the site's template.
 
-Every block element of a page gets a hash of its whole subtree. Spark counts on
-how many pages of a host each hash occurs; subtrees that recur on a large share
-of a host's pages are its template and go, together with everything that its tag
-or its class names as menu, advert, notice, form, comment and the like.
+Every block element outside of a page's articles gets a hash of its whole subtree.
+Spark counts with how many different articles of a host each hash occurs; subtrees
+that recur with a large share of them are the host's template and go, together with
+everything that its tag or its class names as menu, advert, notice, form, comment
+and the like. Nothing inside an article or main element is ever template.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,15 +62,21 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.names, self.parents, self.hashes = ["#page"], [frozenset()], [-1], [b""]
         self.kinds, self.marks, self.in_article = ["#page"], [frozenset()], [False]
+        self.spans = [(0, 0)]  # of each element, in texts
         self.texts: list[tuple[int, int, str]] = []
         self._open, self._inside, self._block = [0], {0: []}, 0
         self.feed(html)
         self.close()
         while len(self._open) > 1:
             self._end()
+        self.holds = [False] * len(self.tags)  # an article or main element
+        for i in range(len(self.tags) - 1, 0, -1):
+            if self.holds[i] or self.kinds[i] in ("article", "main"):
+                self.holds[self.parents[i]] = True
 
     def _end(self) -> None:
         element = self._open.pop()
+        self.spans[element] = (self.spans[element][0], len(self.texts))
         parts = self._inside.pop(element)
         digest = blake2b(repr((self.tags[element], sorted(self.names[element]), parts)).encode("utf-8", "replace"), digest_size=8).digest()
         self.hashes[element] = digest
@@ -108,6 +117,7 @@ class _Page(HTMLParser):
         self.kinds.append("main" if ("role", "main") in attrs else tag)
         self.marks.append(frozenset(marks))
         self.in_article.append(in_article)
+        self.spans.append((len(self.texts), 0))
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.names.append(frozenset(names))
@@ -141,15 +151,13 @@ def _boilerplate(page: _Page) -> list[bool]:
     its own. A form with most of the page's text is the page itself.
     """
     count = len(page.tags)
-    holds, size = [False] * count, [0] * count
+    size = [0] * count
     if "form" in page.tags:
         for element, _, data in page.texts:
             size[element] += len(data.strip())
-    for i in range(count - 1, 0, -1):
-        parent = page.parents[i]
-        holds[parent] = holds[parent] or holds[i] or page.kinds[i] in ("article", "main")
-        if page.tags[i] == "form" or page.tags[i] not in NOT_TEXT:
-            size[parent] += size[i]
+        for i in range(count - 1, 0, -1):
+            if page.tags[i] == "form" or page.tags[i] not in NOT_TEXT:
+                size[page.parents[i]] += size[i]
     others = [False]
     for i in range(1, count):
         others.append(bool(others[page.parents[i]] or page.marks[i] & OTHERS or (page.tags[i] in NOT_TEXT and page.tags[i] != "form")))
@@ -161,17 +169,71 @@ def _boilerplate(page: _Page) -> list[bool]:
             found.append(True)
         elif page.kinds[i] in ("html", "body", "main"):
             found.append(False)
-        elif not page.in_article[i] and (tag == "article" or holds[i]):
+        elif not page.in_article[i] and (tag == "article" or page.holds[i]):
             found.append(has_own and bool(marks & OTHERS))
         else:
             found.append(bool(marks & NOT_MAIN) or (tag == "form" and 2 * size[i] <= size[0]))
     return found
 
 
-def subtree_hashes(html: str | None) -> set[int]:
-    """Hashes of all block elements of a page, but for those that hold the page as a whole."""
+def _removable(page: _Page) -> list[bool]:
+    """Which elements can be template: blocks outside of every article and main element that hold none."""
+    inside, found = [False], [False]
+    for i in range(1, len(page.tags)):
+        inside.append(inside[page.parents[i]] or page.kinds[i] in ("article", "main"))
+        found.append(page.tags[i] in BLOCKS and page.tags[i] not in ("html", "body") and not inside[i] and not page.holds[i])
+    return found
+
+
+def _scopes(page: _Page, template: frozenset[int] = frozenset()) -> tuple[list[bool], list[bool], list[bool]]:
+    """Which elements are gone, and which of the others are in an article and in a main part."""
+    boiler = _boilerplate(page)
+    removable = _removable(page) if template else boiler
+    gone, article, main = [False], [False], [False]
+    for i in range(1, len(page.tags)):
+        tag, parent = page.tags[i], page.parents[i]
+        gone.append(gone[parent] or boiler[i] or (tag == "header" and not article[parent]) or (removable[i] and _number(page.hashes[i]) in template))
+        article.append(not gone[i] and (article[parent] or tag == "article"))
+        main.append(not gone[i] and (main[parent] or page.kinds[i] == "main" or "main" in page.names[i]))
+    return gone, article, main
+
+
+def _blocks(texts: Iterable[tuple[int, int, str]]) -> dict[int, str]:
+    """Text of every block that has any."""
+    found: dict[int, list[str]] = {}
+    for _, block, data in texts:
+        found.setdefault(block, []).append(data)
+    return {block: text for block, parts in found.items() if (text := " ".join("".join(parts).split()))}
+
+
+def outer_parts(html: str | None) -> set[tuple[int, int]]:
+    """Hashes of a page's parts that can be template, each with a hash of the article it stands with.
+
+    On a page without an article element, that is the longest block outside of the
+    part, so copies of a page count as one article even if a date on them changes.
+    """
     page = _Page(html or "")
-    return {_number(h) for tag, h in zip(page.tags, page.hashes) if tag in BLOCKS and tag not in ("html", "body", "main", "article")}
+    gone, article, _ = _scopes(page)
+    parts = [i for i, can_go in enumerate(_removable(page)) if can_go and not gone[i]]
+    if not parts:
+        return set()
+    own = "\n".join(_blocks(t for t in page.texts if article[t[0]]).values())
+    first: dict[int, int] = {}
+    for at, (_, block, _) in enumerate(page.texts):
+        first.setdefault(block, at)
+    blocks = _blocks(t for t in page.texts if not gone[t[0]])
+    starts, texts = [first[block] for block in blocks], list(blocks.values())
+
+    def longest(texts: Iterable[str]) -> list[str]:
+        return list(accumulate(texts, lambda a, b: max(a, b, key=lambda t: (len(t), t)), initial=""))
+
+    before, after = longest(texts), longest(reversed(texts))[::-1]
+    found = set()
+    for i in parts:
+        low, high = (bisect_left(starts, at) for at in page.spans[i])
+        if low < high and (other := own or max(before[low], after[high], key=lambda t: (len(t), t))):
+            found.add((_number(page.hashes[i]), _number(blake2b(other.encode("utf-8", "replace"), digest_size=8).digest())))
+    return found
 
 
 def main_text(html: str | None, template: Iterable[int] | None = None) -> str:
@@ -180,25 +242,15 @@ def main_text(html: str | None, template: Iterable[int] | None = None) -> str:
     If the page has articles, they are the main text; else its main element, else
     its whole body. White space inside a block becomes one space.
     """
-    page, template = _Page(html or ""), frozenset(template or ())
-    boiler = _boilerplate(page)
-    gone, article, main = [False], [False], [False]
-    for i in range(1, len(page.tags)):
-        tag, kind, parent = page.tags[i], page.kinds[i], page.parents[i]
-        whole = kind in ("html", "body", "main", "article")
-        gone.append(bool(gone[parent] or boiler[i] or (tag == "header" and not article[parent]) or (not whole and _number(page.hashes[i]) in template)))
-        article.append(not gone[i] and (article[parent] or tag == "article"))
-        main.append(not gone[i] and (main[parent] or kind == "main" or "main" in page.names[i]))
+    page = _Page(html or "")
+    gone, article, main = _scopes(page, frozenset(template or ()))
     shown = [t for t in page.texts if not gone[t[0]]]
     for scope in (article, main):
         inside = [t for t in shown if scope[t[0]]]
         if any(data.strip() for _, _, data in inside):
             shown = inside
             break
-    text: dict[int, list[str]] = {}
-    for _, block, data in shown:
-        text.setdefault(block, []).append(data)
-    return "\n\n".join(filter(None, (" ".join("".join(parts).split()) for parts in text.values())))
+    return "\n\n".join(_blocks(shown).values())
 
 
 def _each(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -221,12 +273,12 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     Pages without a host have no template.
     """
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(host, h) for host, html in zip(*(c.to_pylist() for c in batch.columns)) for h in subtree_hashes(html)]
-        return pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int64())], ["host", "hash"])
+        found = [(host, *part) for host, html in zip(*(c.to_pylist() for c in batch.columns)) for part in outer_parts(html)]
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))], ["host", "hash", "article"])
 
     own = pages.select(_host().alias("host"), "html").filter("host <> ''")
-    sizes = own.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
-    counts = _each(own, make, "host string, hash long").groupBy("host", "hash").count().filter(F.col("count") >= min_pages)
+    sizes = own.groupBy("host").agg(F.countDistinct(F.xxhash64("html")).alias("pages")).filter(F.col("pages") >= min_pages)
+    counts = _each(own, make, "host string, hash long, article long").groupBy("host", "hash").agg(F.countDistinct("article").alias("count")).filter(F.col("count") >= min_pages)
     return (
         counts.join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages"))
         .groupBy("host").agg(F.collect_list("hash").alias("template"))
