@@ -2,7 +2,7 @@
 
 Every block element outside of a page's articles gets a hash of its whole subtree.
 Spark counts with how many different articles of a host each hash occurs; subtrees
-that recur with a large share of them are the host's template and go, together with
+that recur with a few of them are the host's template and go, together with
 everything that its tag or its class names as menu, advert, notice, form, comment
 and the like. Nothing inside an article or main element is ever template.
 """
@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored
 
-MIN_PAGES = 10
-MIN_SHARE = 0.3
+#: With so many different articles of a host, a part of its pages is template.
+MIN_ARTICLES = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Small parts such as a heading "Summary" or a cell "Yes" recur in main texts too. Without a link, they only go with what holds them.
+SMALL = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup li option summary tbody td tfoot th thead tr".split())
 NOT_TEXT = frozenset(
     "head script style noscript template svg math iframe object canvas audio video nav footer aside form button select textarea dialog menu search".split()
 )
@@ -70,7 +72,10 @@ class _Page(HTMLParser):
         while len(self._open) > 1:
             self._end()
         self.holds = [False] * len(self.tags)  # an article or main element
+        self.links = [False] * len(self.tags)
         for i in range(len(self.tags) - 1, 0, -1):
+            if self.links[i] or self.tags[i] == "a":
+                self.links[self.parents[i]] = True
             if self.holds[i] or self.kinds[i] in ("article", "main"):
                 self.holds[self.parents[i]] = True
 
@@ -181,7 +186,8 @@ def _removable(page: _Page) -> list[bool]:
     inside, found = [False], [False]
     for i in range(1, len(page.tags)):
         inside.append(inside[page.parents[i]] or page.kinds[i] in ("article", "main"))
-        found.append(page.tags[i] in BLOCKS and page.tags[i] not in ("html", "body") and not inside[i] and not page.holds[i])
+        part = page.tags[i] in BLOCKS and page.tags[i] not in ("html", "body") and (page.links[i] or page.tags[i] not in SMALL)
+        found.append(part and not inside[i] and not page.holds[i])
     return found
 
 
@@ -206,9 +212,12 @@ def _blocks(texts: Iterable[tuple[int, int, str]]) -> dict[int, str]:
     return {block: text for block, parts in found.items() if (text := " ".join("".join(parts).split()))}
 
 
-def outer_parts(html: str | None) -> set[tuple[int, int]]:
+def outer_parts(html: str | None) -> set[tuple[int, int, bool]]:
     """Hashes of a page's parts that can be template, each with a hash of the article it stands with.
 
+    The third value tells whether the part can be in the page's main text, which it
+    cannot if the page has an article element.
+
     On a page without an article element, that is the longest block outside of the
     part, so copies of a page count as one article even if a date on them changes.
     """
@@ -232,7 +241,7 @@ def outer_parts(html: str | None) -> set[tuple[int, int]]:
     for i in parts:
         low, high = (bisect_left(starts, at) for at in page.spans[i])
         if low < high and (other := own or max(before[low], after[high], key=lambda t: (len(t), t))):
-            found.add((_number(page.hashes[i]), _number(blake2b(other.encode("utf-8", "replace"), digest_size=8).digest())))
+            found.add((_number(page.hashes[i]), _number(blake2b(other.encode("utf-8", "replace"), digest_size=8).digest()), not own))
     return found
 
 
@@ -266,23 +275,27 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """The recurring subtrees of every host: ``host`` and ``template``, an array of hashes.
+def _page() -> Column:
+    return F.xxhash64("html")
+
 
-    A host has at most ``1 / min_share`` times as many as a page has elements.
+def page_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    """The template parts of every page that needs them: ``host``, ``page`` (a hash of its html) and ``template``, an array of hashes.
+
+    A list is never longer than its page, however many templates the host has.
     Pages without a host have no template.
     """
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(host, *part) for host, html in zip(*(c.to_pylist() for c in batch.columns)) for part in outer_parts(html)]
-        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))], ["host", "hash", "article"])
+        found = [(host, page, *part) for host, page, html in zip(*(c.to_pylist() for c in batch.columns)) for part in outer_parts(html)]
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], ["host", "page", "hash", "article", "shown"])
 
-    own = pages.select(_host().alias("host"), "html").filter("host <> ''")
-    sizes = own.groupBy("host").agg(F.countDistinct(F.xxhash64("html")).alias("pages")).filter(F.col("pages") >= min_pages)
-    counts = _each(own, make, "host string, hash long, article long").groupBy("host", "hash").agg(F.countDistinct("article").alias("count")).filter(F.col("count") >= min_pages)
-    return (
-        counts.join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("hash").alias("template"))
-    )
+    own = pages.select(_host().alias("host"), _page().alias("page"), "html").filter("host <> ''")
+    parts = stored(_each(own, make, "host string, page long, hash long, article long, shown boolean"), "page-parts")
+    template = parts.groupBy("host", "hash").agg(F.countDistinct("article").alias("articles")).filter(F.col("articles") >= min_articles)
+    shown = parts.filter("shown").select("host", "page", "hash").distinct()
+    return shown.join(template.select("host", "hash"), ["host", "hash"]).groupBy("host", "page").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -292,8 +305,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         texts = [main_text(h, t) for h, t in zip(html.to_pylist(), template.to_pylist())]
         return pa.RecordBatch.from_arrays([ids, urls, pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    templates = stored(site_templates(pages), "site-templates")
-    rows = pages.select("page_id", "url", "html", _host().alias("host")).join(templates, "host", "left")
+    templates = stored(page_templates(pages), "page-templates")
+    rows = pages.select("page_id", "url", "html", _host().alias("host"), _page().alias("page")).join(templates, ["host", "page"], "left")
     kinds = dict(pages.dtypes)
     return _each(rows.select("page_id", "url", "html", "template"), make, f"page_id {kinds['page_id']}, url string, text string")
 
