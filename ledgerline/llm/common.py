@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerline.session import new_run_dir
 
@@ -49,3 +53,17 @@ def word_count(text: Column) -> Column:
 def unit_hash(seed: int, *columns: Column) -> Column:
     """A number in [0, 1) that depends on the seed and the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0**-53)
+
+
+def append_columns(df: DataFrame, fields: list[StructField], make: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """Add columns that ``make`` works out in Python from 256 rows at a time; columns of their names are replaced."""
+    df = df.drop(*[f.name for f in fields])
+    names = [*df.columns, *(f.name for f in fields)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                rows = batch.slice(first, 256)
+                yield pa.RecordBatch.from_arrays([*rows.columns, *make(rows)], names)
+
+    return df.mapInArrow(run, StructType([*df.schema.fields, *fields]))
