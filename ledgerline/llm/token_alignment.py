@@ -16,6 +16,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from ledgerline.llm.common import documents, stored
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 BLOCK_BYTES = 16 << 20
 _SHIFT = 1 << 16  # an id pair is the first side's id times this, plus the second side's
 
@@ -70,6 +71,17 @@ class Side:
         return cls(lambda texts: processor.encode(texts, num_threads=1), table)
 
 
+class _Words(dict):
+    """A token as part of a group's text, by four times its id, plus 2 on the second side, plus 1 at the end of its side."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = word = f"{code >> 2}{',|,;'[code & 3]}"
+        return word
+
+
+_WORDS = _Words()
+
+
 @dataclass
 class Alignment:
     """Tokens of both sides for some texts, each side as a table: ``doc`` (number of the text), ``id``, ``start``, ``other`` and ``group``.
@@ -90,21 +102,32 @@ class Alignment:
 
     def linked_ids(self) -> pd.DataFrame:
         """Number of links (``times``) of each ``pair`` of ids in each ``doc``: the product of how often a group holds both."""
-        a, b = (side.groupby(["group", "id"], sort=False).agg(doc=("doc", "first"), times=("doc", "size")).reset_index() for side in self.sides)
-        both = a.merge(b[["group", "id", "times"]], on="group")
-        found = pd.DataFrame({"doc": both.doc, "pair": both.id_x * _SHIFT + both.id_y, "times": both.times_x * both.times_y})
-        return found.groupby(["doc", "pair"], as_index=False).times.sum()
+        a, b = self.sides
+        sizes = [np.bincount(side.group, minlength=1) for side in self.sides]
+        plain = (sizes[0] == 1) & (sizes[1] == 1)  # most groups have one token on either side
+        in_plain = [plain[side.group] for side in self.sides]
+        rest = [side[~own].groupby(["group", "id"], sort=False).agg(doc=("doc", "first"), times=("doc", "size")).reset_index() for side, own in zip(self.sides, in_plain)]
+        both = rest[0].merge(rest[1][["group", "id", "times"]], on="group")
+        doc = np.concatenate([a.doc.values[in_plain[0]], both.doc])
+        pair = np.concatenate([a.id.values[in_plain[0]] * _SHIFT + b.id.values[in_plain[1]], both.id_x * _SHIFT + both.id_y])
+        times = np.concatenate([np.ones(len(doc) - len(both), np.int64), both.times_x * both.times_y])
+        order = np.argsort(doc << 32 | pair)
+        doc, pair, times = doc[order], pair[order], times[order]
+        new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(pair, prepend=-1) != 0))
+        return pd.DataFrame({"doc": doc[new], "pair": pair[new], "times": np.add.reduceat(times, new) if len(new) else times})
 
     def group_texts(self) -> list[str]:
         """For each text its groups as ``a1,a2|b1;a3|b2``: ids of the first side, a bar, and ids of the second."""
-        parts = []
-        for which, (side, end) in enumerate(zip(self.sides, "|;")):
-            is_last = np.append(side.group.values[1:] != side.group.values[:-1], True)[: len(side)]
-            words = [f"{i}{end if last else ','}" for i, last in zip(side.id.tolist(), is_last.tolist())]
-            parts.append(pd.DataFrame({"doc": side.doc, "order": 2 * side.group + which, "word": words}))
-        rows = pd.concat(parts).sort_values("order", kind="stable")
-        ends = np.searchsorted(rows.doc.values, np.arange(self.n_docs + 1))
-        words = rows.word.tolist()
+        sizes = [np.bincount(side.group, minlength=1) for side in self.sides]
+        before = [np.cumsum(sizes[1]) - sizes[1], np.cumsum(sizes[0])]  # tokens of the other side that come before a group's own
+        words, docs = np.zeros((2, sum(map(len, self.sides))), np.int64)
+        for which, side in enumerate(self.sides):
+            is_last = np.diff(side.group.values, append=-1) != 0
+            at = np.arange(len(side)) + before[which][side.group]
+            words[at] = 4 * side.id.values + 2 * which + is_last
+            docs[at] = side.doc.values
+        ends = np.searchsorted(docs, np.arange(self.n_docs + 1))
+        words = list(map(_WORDS.__getitem__, words.tolist()))
         return ["".join(words[i:j])[:-1] for i, j in zip(ends[:-1], ends[1:])]
 
 
@@ -120,7 +143,7 @@ def align(texts: list[str], first: Side, second: Side) -> Alignment:
                 break
     for side, ids in zip((first, second), encoded):
         doc = np.repeat(np.arange(len(texts)), [len(i) for i in ids])
-        flat = np.fromiter((i for own in ids for i in own), np.int64, len(doc))
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, len(doc))
         ends = np.cumsum(side.lengths[flat])  # bytes of all texts in a row: equal on both sides where a text begins
         tables.append(pd.DataFrame({"doc": doc, "id": flat, "start": ends - side.lengths[flat]}))
     for side, other in (tables, tables[::-1]):
@@ -212,7 +235,8 @@ def aligned_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
                 filled += size
                 found = align(texts, *sides())
                 a, b = (np.bincount(side.doc, minlength=len(texts)) for side in found.sides)
-                groups = found.sides[0].groupby("doc").group.nunique().reindex(range(len(texts)), fill_value=0)
+                side = found.sides[0]
+                groups = np.bincount(side.doc[np.diff(side.group, prepend=0) != 0], minlength=len(texts))
                 pairs = found.linked_ids()
                 links = np.bincount(pairs.doc, pairs.times, len(texts)).astype(np.int64)
                 digests = [sha256(g.encode()).hexdigest() if g else "" for g in found.group_texts()]
