@@ -1,11 +1,13 @@
 """Byte-level BPE with a finite-state transducer, and streaming decoding.
 
-The transducer reads a piece of text byte by byte and gives out a token as soon
-as no continuation can change it. It rests on one property of BPE: a row of
+The transducer reads a piece of text byte by byte and gives out tokens as soon
+as no continuation can change them. It rests on one property of BPE: a row of
 tokens is the encoding of its text if and only if every two neighbours encode to
 themselves. So after each byte it is enough to know the places where the last
-token may have begun and the tokens before each of them. Such a set is a state;
-states and steps between them are built when a text first needs them.
+token may have begun and the one token before each of them. Such a set is a state;
+states and steps between them are built when a text first needs them. Each step
+names the token that would be last if the text ended there; once only one place is
+left, the tokens before it are certain, and these names lead back through them.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
-from ledgerline.llm.common import documents
+from ledgerline.llm.common import append_columns, documents
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How a text falls into pieces that are encoded one by one: English clitics, letters, digits, other signs, white space.
@@ -55,9 +57,11 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.states: list[tuple] = [((0, (None,)),)]
+        self.states: list[tuple[tuple[int, int | None], ...]] = [((0, None),)]
         self._numbers = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
+        self._certain = {0}  # states with one place only
+        self.steps: dict[int, tuple[int, int]] = {}  # by 256 * state + byte
+        self._stable: dict[tuple[int | None, int], bool] = {}
 
     def _edges_of(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
         """The parts that stand first and last in a token while it is merged, each with the rank that ends it."""
@@ -98,50 +102,56 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Build the step from a state with a byte: the next state, and the tokens that are now certain.
+    def _step(self, state: int, byte: int) -> tuple[int, int]:
+        """Build the step from a state with a byte: the next state, and the token that ends with this byte.
 
         A state holds, for each place where the last token may have begun, the
-        node of the prefix tree reached since and the tokens before the place,
-        from the last certain one on.
+        node of the prefix tree reached since and the token before the place.
         """
-        child, token_at, has_more = self._children.get, self._token_at, self._open
+        child, token_at, has_more, stable = self._children.get, self._token_at, self._open, self._stable
         after, whole = [], None
         for node, before in self.states[state]:
             node = child(256 * node + byte)
             if node is None:
                 continue
-            if whole is None:
-                token = token_at[node]
-                if token is not None and self._are_stable(before[-1], token):
-                    whole = (*before, token)
+            if whole is None and (token := token_at[node]) is not None:
+                fits = stable.get((before, token))
+                if fits is None:
+                    fits = stable[before, token] = self._are_stable(before, token)
+                if fits:
+                    whole = token
             if node in has_more:
                 after.append((node, before))
-        same = len(whole)
-        for _, before in after:
-            same = min(same, len(before))
-            while before[:same] != whole[:same]:
-                same -= 1
-        if same > 1:
-            after = [(node, before[same - 1 :]) for node, before in after]
-        after.append((0, whole[same - 1 :]))
+        after.append((0, whole))
         key = tuple(after)
         number = self._numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-        step = self.steps[256 * state + byte] = (number, whole[1:same])
+            if len(key) == 1:
+                self._certain.add(number)
+        step = self.steps[256 * state + byte] = (number, whole)
         return step
 
+    def _trace(self, lasts: list[int]) -> list[int]:
+        """The tokens of a stretch of bytes, from the token that ends with each byte."""
+        found, at = [], len(lasts)
+        while at:
+            found.append(lasts[at - 1])
+            at -= len(self.tokens[found[-1]])
+        return found[::-1]
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text."""
         if len(self.states) > MOST_STATES:
             self._forget()
-        state, ids, known = 0, [], self.steps.get
+        state, ids, lasts, known, certain = 0, [], [], self.steps.get, self._certain
         for byte in piece:
-            state, sure = known(256 * state + byte) or self._step(state, byte)
-            if sure:
-                ids += sure
-        return [*ids, *self.states[state][-1][1][1:]]
+            state, last = known(256 * state + byte) or self._step(state, byte)
+            lasts.append(last)
+            if state in certain:
+                ids += self._trace(lasts)
+                lasts = []
+        return ids + self._trace(lasts)
 
 
 class _Pieces(dict):
@@ -206,20 +216,6 @@ def _shared_tokenizer(spark: SparkSession, tokenizer_dir: str | None) -> Callabl
     return get
 
 
-def _append(docs: DataFrame, source: str, fields: list[StructField], make: Callable[[Iterable], list[pa.Array]]) -> DataFrame:
-    """Add columns made from one column, batch by batch; input columns of their names are replaced."""
-    docs = docs.drop(*[f.name for f in fields if f.name != source])
-    at, names = docs.columns.index(source), [*docs.columns, *(f.name for f in fields)]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows = batch.slice(first, 256)
-                yield pa.RecordBatch.from_arrays([*rows.columns, *make(rows.column(at))], names)
-
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, *fields]))
-
-
 def _id_lists(ids: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)))
@@ -229,20 +225,20 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """Add ``tokens``, the token ids of each text; none for a null or empty text."""
     tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_dir)
 
-    def make(texts: pa.Array) -> list[pa.Array]:
-        return [_id_lists([tokenizer().encode(t or "") for t in texts.to_pylist()])]
+    def make(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [_id_lists([tokenizer().encode(t or "") for t in rows.column("text").to_pylist()])]
 
-    return _append(docs, "text", [TOKENS], make)
+    return append_columns(docs, [TOKENS], make)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of each row's ``tokens``; empty for null."""
     tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_dir)
 
-    def make(tokens: pa.Array) -> list[pa.Array]:
-        return [pa.array(["".join(tokenizer().decode([ids or []])) for ids in tokens.to_pylist()], pa.string())]
+    def make(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(["".join(tokenizer().decode([ids or []])) for ids in rows.column("tokens").to_pylist()], pa.string())]
 
-    return _append(docs, "tokens", [StructField("decoded", StringType())], make)
+    return append_columns(docs, [StructField("decoded", StringType())], make)
 
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None, with_tokens: bool = False) -> DataFrame:
@@ -253,9 +249,9 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None, with_tokens
     """
     tokenizer = _shared_tokenizer(docs.sparkSession, tokenizer_dir)
 
-    def make(texts: pa.Array) -> list[pa.Array]:
+    def make(rows: pa.RecordBatch) -> list[pa.Array]:
         counts, ids_sha, decoded_sha, tokens = [], [], [], []
-        for text in texts:
+        for text in rows.column("text"):
             ids = tokenizer().encode(text.as_py() or "")
             decoded = hashlib.sha256()
             for part in tokenizer().decode(ids[i : i + 65_536].tolist() for i in range(0, len(ids), 65_536)):
@@ -269,7 +265,7 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None, with_tokens
         return [*made, _id_lists(tokens)] if with_tokens else made
 
     fields = [StructField("n_tokens", IntegerType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType()), *[TOKENS] * with_tokens]
-    return _append(docs, "text", fields, make).withColumn("n_tokens", F.col("n_tokens").cast("long"))
+    return append_columns(docs, fields, make).withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 
 def tokens_job(spark: SparkSession, sf_dir: str) -> DataFrame:
