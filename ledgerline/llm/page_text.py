@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -19,8 +19,9 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from ledgerline.llm.common import stored
+from ledgerline.llm.common import append_columns, stored
 
 #: With so many different articles of a host, a part of its pages is template.
 MIN_ARTICLES = 3
@@ -33,7 +34,7 @@ BLOCKS = frozenset(
 #: Small parts such as a heading "Summary" or a cell "Yes" recur in main texts too. Without a link, they only go with what holds them.
 SMALL = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup li option summary tbody td tfoot th thead tr".split())
 NOT_TEXT = frozenset(
-    "head script style noscript template svg math iframe object canvas audio video nav footer aside form button select textarea dialog menu search".split()
+    "head script style noscript template svg annotation annotation-xml iframe object canvas audio video nav footer aside form button select textarea dialog menu search".split()
 )
 #: Class names, ids and roles, or their last parts, that mark a part of a page as something else than its main text.
 NOT_MAIN = frozenset(
@@ -42,6 +43,12 @@ NOT_MAIN = frozenset(
     "pager toolbar footer masthead comment comments commentlist discussion disqus respond replies reply social share sharing related recommended "
     "recommendations widget complementary contentinfo dialog search form hidden".split()
 )
+#: Elements that hold text itself. Inside an article, their names tell what it is about, unless they are those of adverts, notices and comments.
+WORDING = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote figure figcaption table caption tbody thead tfoot tr td th li dt dd span em strong b i a code q mark small".split())
+ADDED = frozenset(
+    "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notices "
+    "comment comments commentlist disqus respond replies reply hidden".split()
+)
 #: Those of them under which a page shows articles of others.
 OTHERS = frozenset("comment comments commentlist discussion disqus respond replies reply related recommended recommendations".split())
 #: Names that begin so tell what a part has beside it or lacks, not what it is.
@@ -177,7 +184,8 @@ def _boilerplate(page: _Page) -> list[bool]:
         elif not page.in_article[i] and (tag == "article" or page.holds[i]):
             found.append(has_own and bool(marks & OTHERS))
         else:
-            found.append(bool(marks & NOT_MAIN) or (tag == "form" and 2 * size[i] <= size[0]))
+            telling = ADDED if page.in_article[i] and tag in WORDING else NOT_MAIN
+            found.append(bool(marks & telling) or (tag == "form" and 2 * size[i] <= size[0]))
     return found
 
 
@@ -212,16 +220,28 @@ def _blocks(texts: Iterable[tuple[int, int, str]]) -> dict[int, str]:
     return {block: text for block, parts in found.items() if (text := " ".join("".join(parts).split()))}
 
 
-def outer_parts(html: str | None) -> set[tuple[int, int, bool]]:
-    """Hashes of a page's parts that can be template, each with a hash of the article it stands with.
+def _main_part(page: _Page, template: frozenset[int] = frozenset()) -> tuple[list[tuple[int, int, str]], bool]:
+    """The pieces of text that make up the main part, and whether they are all that is left of the body.
+
+    Articles are the main part, or a main element with more text beside its
+    articles than all articles have; a page without either has its whole body.
+    """
+    gone, article, main = _scopes(page, template)
+    shown = [t for t in page.texts if not gone[t[0]]]
+    in_articles = sum(len(data.strip()) for element, _, data in shown if article[element])
+    beside = sum(len(data.strip()) for element, _, data in shown if main[element] and not article[element])
+    if not in_articles and not beside:
+        return shown, True
+    scope = main if beside > in_articles else article
+    return [t for t in shown if scope[t[0]]], False
 
-    The third value tells whether the part can be in the page's main text, which it
-    cannot if the page has an article element.
+
+def outer_parts(page: _Page) -> set[tuple[int, int]]:
+    """Hashes of a page's parts that can be template, each with a hash of the article it stands with.
 
     On a page without an article element, that is the longest block outside of the
     part, so copies of a page count as one article even if a date on them changes.
     """
-    page = _Page(html or "")
     gone, article, _ = _scopes(page)
     parts = [i for i, can_go in enumerate(_removable(page)) if can_go and not gone[i]]
     if not parts:
@@ -241,74 +261,73 @@ def outer_parts(html: str | None) -> set[tuple[int, int, bool]]:
     for i in parts:
         low, high = (bisect_left(starts, at) for at in page.spans[i])
         if low < high and (other := own or max(before[low], after[high], key=lambda t: (len(t), t))):
-            found.add((_number(page.hashes[i]), _number(blake2b(other.encode("utf-8", "replace"), digest_size=8).digest()), not own))
+            found.add((_number(page.hashes[i]), _number(blake2b(other.encode("utf-8", "replace"), digest_size=8).digest())))
     return found
 
 
 def main_text(html: str | None, template: Iterable[int] | None = None) -> str:
     """Main text of a page: its blocks in page order, joined by an empty line.
 
-    If the page has articles, they are the main text; else its main element, else
-    its whole body. White space inside a block becomes one space.
+    White space inside a block becomes one space.
     """
-    page = _Page(html or "")
-    gone, article, main = _scopes(page, frozenset(template or ()))
-    shown = [t for t in page.texts if not gone[t[0]]]
-    for scope in (article, main):
-        inside = [t for t in shown if scope[t[0]]]
-        if any(data.strip() for _, _, data in inside):
-            shown = inside
-            break
-    return "\n\n".join(_blocks(shown).values())
+    return "\n\n".join(_blocks(_main_part(_Page(html or ""), frozenset(template or ()))[0]).values())
+
 
+def _host() -> Column:
+    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
-def _each(rows: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                yield make(batch.slice(first, 256))
 
-    return rows.mapInArrow(run, schema)
+def _read(pages: DataFrame) -> DataFrame:
+    """Read every page once: its ``parts`` that can be template, and its ``text`` unless that depends on them."""
+    def make(rows: pa.RecordBatch) -> list[pa.Array]:
+        texts, found = [], []
+        for html in rows.column("html"):
+            page = _Page(html.as_py() or "")
+            parts = outer_parts(page)
+            pieces, is_body = _main_part(page)
+            texts.append(None if is_body and parts else "\n\n".join(_blocks(pieces).values()))
+            found.append([{"hash": h, "article": a} for h, a in parts])
+        return [pa.array(texts, pa.string()), pa.array(found, pa.list_(pa.struct([("hash", pa.int64()), ("article", pa.int64())])))]
 
+    part = StructType([StructField("hash", LongType()), StructField("article", LongType())])
+    read = append_columns(pages, [StructField("text", StringType()), StructField("parts", ArrayType(part))], make)
+    return stored(read.withColumn("html", F.expr("if(text is null, html, null)")), "pages-read")
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
+def page_templates(read: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    """The template parts of every page whose text depends on them: ``host``, ``page`` (a hash of its html) and ``template``, an array of hashes.
 
-def _page() -> Column:
-    return F.xxhash64("html")
+    A part is template if it stands with ``min_articles`` different articles of its
+    host. A list is never longer than its page, however many templates the host has.
+    """
+    parts = read.filter("host <> ''").select("host", F.expr("if(text is null, xxhash64(html), null)").alias("page"), F.explode("parts").alias("part")).select("host", "page", "part.*")
+    template = parts.groupBy("host", "hash").agg(F.countDistinct("article").alias("articles")).filter(F.col("articles") >= min_articles)
+    shown = parts.filter("page is not null").select("host", "page", "hash").distinct()
+    return shown.join(template.select("host", "hash"), ["host", "hash"]).groupBy("host", "page").agg(F.collect_list("hash").alias("template"))
 
 
-def page_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
-    """The template parts of every page that needs them: ``host``, ``page`` (a hash of its html) and ``template``, an array of hashes.
+def with_main_text(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``text``, the main text of each page; all other columns stay.
 
-    A list is never longer than its page, however many templates the host has.
-    Pages without a host have no template.
+    The text is empty for a page that is null or has none; rows that repeat are
+    returned as often as they come. Pages without a host in ``url`` have no template.
+    A page is parsed once, and again only if it has neither an article nor a main
+    element but parts that can be template.
     """
-    kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+    others = [c for c in pages.columns if c not in ("html", "text")]
+    read = _read(pages.select(F.struct(*others).alias("row"), "html", _host().alias("host")))
 
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(host, page, *part) for host, page, html in zip(*(c.to_pylist() for c in batch.columns)) for part in outer_parts(html)]
-        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], ["host", "page", "hash", "article", "shown"])
+    def make(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([main_text(h, t) for h, t in zip(rows.column("html").to_pylist(), rows.column("template").to_pylist())], pa.string())]
 
-    own = pages.select(_host().alias("host"), _page().alias("page"), "html").filter("host <> ''")
-    parts = stored(_each(own, make, "host string, page long, hash long, article long, shown boolean"), "page-parts")
-    template = parts.groupBy("host", "hash").agg(F.countDistinct("article").alias("articles")).filter(F.col("articles") >= min_articles)
-    shown = parts.filter("shown").select("host", "page", "hash").distinct()
-    return shown.join(template.select("host", "hash"), ["host", "hash"]).groupBy("host", "page").agg(F.collect_list("hash").alias("template"))
+    open_pages = read.filter("text is null").select("row", "html", "host", F.xxhash64("html").alias("page"))
+    again = append_columns(open_pages.join(page_templates(read), ["host", "page"], "left"), [StructField("text", StringType())], make)
+    return read.filter("text is not null").select("row", "text").union(again.select("row", "text")).select("row.*", "text")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Page id, url and main text of every page; an empty text for a page that is null or has none."""
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, urls, html, template = batch.columns
-        texts = [main_text(h, t) for h, t in zip(html.to_pylist(), template.to_pylist())]
-        return pa.RecordBatch.from_arrays([ids, urls, pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    templates = stored(page_templates(pages), "page-templates")
-    rows = pages.select("page_id", "url", "html", _host().alias("host"), _page().alias("page")).join(templates, ["host", "page"], "left")
-    kinds = dict(pages.dtypes)
-    return _each(rows.select("page_id", "url", "html", "template"), make, f"page_id {kinds['page_id']}, url string, text string")
+    """Page id, url and main text of every page, as ``with_main_text`` finds it."""
+    return with_main_text(pages.select("page_id", "url", "html"))
 
 
 def page_text_job(spark: SparkSession, sf_dir: str) -> DataFrame:

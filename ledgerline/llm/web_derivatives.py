@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.page_text import extract_text
+from ledgerline.llm.page_text import with_main_text
 
 _END = "\r\n"
 
@@ -32,20 +32,22 @@ def _record(kind: str, content_type: str, block: Column) -> Column:
 def derived_records(responses: DataFrame) -> DataFrame:
     """Two derived records for each response.
 
-    ``responses`` has ``record_id``, ``target_uri``, ``warc_date`` and ``http``, the
-    whole HTTP message. Rows that repeat an id are copies and count once; a row
-    without an id cannot be referred to and gives nothing. A null or bodiless
-    message has an empty payload and text. Header fields whose value is null are
-    left out.
+    ``responses`` has ``record_id``, ``target_uri``, ``warc_date``, ``payload_digest``
+    (as the response's own record states it) and ``http``, the whole HTTP message.
+    Without a stated digest, the SHA-256 of the body stands in its place. Rows that
+    repeat an id are copies and count once; a row without an id cannot be referred
+    to and gives nothing. A null or bodiless message has an empty payload and text.
+    Header fields whose value is null are left out. An empty table gives no records.
     """
     http = F.coalesce("http", F.lit(""))
     break_at = F.instr(http, _END * 2)
     head = F.when(break_at > 0, F.substring(http, F.lit(1), break_at - 1)).otherwise(http)
     body = F.when(break_at > 0, F.substring(http, break_at + 4, F.length(http))).otherwise("")
-    known = responses.filter("record_id is not null").dropDuplicates(["record_id"])
-    sources = known.select("record_id", "target_uri", "warc_date", head.alias("head"), F.sha2(body, 256).alias("payload"))
-    pages = known.select(F.col("record_id").alias("page_id"), F.col("target_uri").alias("url"), body.alias("html"))
-    texts = extract_text(pages).select(F.col("page_id").alias("record_id"), "text")
-    about = F.concat(F.lit("source-payload-digest: sha256:"), "payload", F.lit(_END), "head", F.lit(_END))
+    pages = responses.filter("record_id is not null").select(
+        "record_id", "target_uri", "warc_date", F.col("target_uri").alias("url"), head.alias("head"),
+        F.coalesce("payload_digest", F.concat(F.lit("sha256:"), F.sha2(body, 256))).alias("payload"), body.alias("html"))
+    # Copies go after the pages have been read, when a text is left of each of them.
+    sources = with_main_text(pages).dropDuplicates(["record_id"])
+    about = F.concat(F.lit("source-payload-digest: "), "payload", F.lit(_END), "head", F.lit(_END))
     records = F.array(_record("metadata", "application/warc-fields", about), _record("conversion", "text/plain; charset=utf-8", F.col("text")))
-    return sources.join(texts, "record_id").select(F.explode(records).alias("r")).select("r.*")
+    return sources.select(F.explode(records).alias("r")).select("r.*")

@@ -2,11 +2,11 @@ import hashlib
 
 from ledgerline.llm.web_derivatives import derived_records
 
-SCHEMA = "record_id string, target_uri string, warc_date string, http string"
+SCHEMA = "record_id string, target_uri string, warc_date string, payload_digest string, http string"
 #: Made up for the test.
 HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Served-By: a"
 BODY = "<nav>Menu</nav><p>Grüße &amp; more</p>\r\n\r\n<p>End</p>"
-ROWS = [("<urn:uuid:1>", "http://a.example/", "2025-01-01T00:00:00Z", f"{HEAD}\r\n\r\n{BODY}"), ("<urn:uuid:2>", None, None, None), (None, "http://b.example/", None, HEAD)]
+ROWS = [("<urn:uuid:1>", "http://a.example/", "2025-01-01T00:00:00Z", None, f"{HEAD}\r\n\r\n{BODY}"), ("<urn:uuid:2>", None, None, "sha1:STATED", None), (None, "http://b.example/", None, None, HEAD)]
 
 
 def test_each_response_gives_two_linked_records(spark):
@@ -17,6 +17,7 @@ def test_each_response_gives_two_linked_records(spark):
     assert text.block == "Grüße & more\n\nEnd"
     assert HEAD in about.block and hashlib.sha256(BODY.encode()).hexdigest() in about.block
     assert found["<urn:uuid:2>", "conversion"].block == ""
+    assert found["<urn:uuid:2>", "metadata"].block.startswith("source-payload-digest: sha1:STATED\r\n")
     for r in rows:
         assert r.block_digest == "sha256:" + hashlib.sha256(r.block.encode()).hexdigest()
         assert f"WARC-Refers-To: {r.refers_to}\r\n" in r.header
