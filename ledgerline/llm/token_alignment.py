@@ -12,6 +12,7 @@ in blocks, and a block asks once for each pair of ids that it holds.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +33,10 @@ from ledgerline.llm.common import documents, stored
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+#: How byte-level tokenizers split texts before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken encodes several times as fast, but gives up on a million white characters in a row. Texts from this length on go another way.
+QUICK_CHARS = 500_000
 SLICE_BYTES = 1 << 19
 BLOCK_BYTES = 16 << 20
 _SHIFT = 1 << 16  # an id pair is the first side's id times this, plus the second side's
@@ -43,6 +49,15 @@ def _byte_level_chars() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _ids_are_ranks(content: bytes) -> bool:
+    """Whether a tokenizer file splits texts by :data:`SPLIT` alone and numbers its merged tokens in the order of their merges."""
+    file = json.loads(content)
+    model, splitter = file["model"], file["pre_tokenizer"] or {}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    plain = not (file["normalizer"] or splitter.get("add_prefix_space") or model.get("ignore_merges") or model.get("dropout"))
+    return plain and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and merged == sorted(set(merged))
+
+
 class Side:
     """One tokenizer: how it encodes texts, and the bytes of each of its tokens."""
 
@@ -58,7 +73,15 @@ class Side:
         byte_of = _byte_level_chars()
         special = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
         table = [special.get(i) or bytes(map(byte_of.__getitem__, tokenizer.id_to_token(i))) for i in range(tokenizer.get_vocab_size())]
-        return cls(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)], table)
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+
+        if not _ids_are_ranks(content):
+            return cls(encode, table)
+        ranks = {token: i for i, token in enumerate(table) if i not in special}
+        quick = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return cls(lambda texts: [quick.encode_ordinary(f" {t}") if len(t) < QUICK_CHARS else encode([t])[0] for t in texts], table)
 
     @classmethod
     def pieces(cls, content: bytes) -> Side:

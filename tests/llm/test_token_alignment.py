@@ -83,3 +83,13 @@ def test_query_returns_every_document(spark, data_dir, sides):
     folder = f"{data_dir}/sf0.001"
     texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     assert sorted(map(tuple, token_links_job(spark, folder).collect()), key=repr) == expected(texts, sides)
+
+
+def test_long_texts_are_encoded_alike(sides, monkeypatch):
+    texts = [t for t in TEXTS if t] + ["It's we'LL  \n\n x1²３\u0085​" * 20]
+    quick = sides[0].encode(texts)
+    monkeypatch.setattr(token_alignment, "QUICK_CHARS", 0)
+    assert sides[0].encode(texts) == quick
+    monkeypatch.undo()
+    white = " " * 1_100_000 + "a"
+    assert b"".join(sides[0].token_bytes[i] for i in sides[0].encode([white])[0]) == f" {white}".encode()
