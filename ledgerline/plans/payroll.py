@@ -9,6 +9,8 @@ balance as batches run in ``batch_id`` order, is decided by the engine in
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,9 @@ AMOUNTS = T.ArrayType(T.StructType([T.StructField("amount", T.DecimalType(38, 10
 
 PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+#: Number text beyond the decimal type counts as this much, which no balance covers.
+BEYOND = Decimal("9" * 28)
+
 BATCH_WIDE = ("unknown_company", "bad_amount", "insufficient_company_funds")
 
 
@@ -51,7 +56,8 @@ def items(batches: DataFrame) -> DataFrame:
     exploded = parsed.select("batch_id", F.posexplode(F.arrays_zip("t", "n")).alias("item_no", "z")).select(
         "batch_id", "item_no", F.col("z.t").alias("it"), F.col("z.n.amount").alias("_num"))
     # The JSON reader drops grouping commas, so only text in plain number form counts.
-    num = F.when(F.col("it.amount").rlike(PLAIN_NUMBER), F.col("_num"))
+    beyond = F.when(F.ltrim("it.amount").startswith("-"), F.lit(-BEYOND)).otherwise(F.lit(BEYOND))
+    num = F.when(F.col("it.amount").rlike(PLAIN_NUMBER), F.coalesce("_num", beyond.cast("decimal(38,10)")))
     return exploded.select(
         "batch_id",
         F.col("item_no").cast("int").alias("item_no"),
@@ -67,6 +73,15 @@ def _valid(amount: Column) -> Column:
     return amount.isNotNull() & (amount > 0)
 
 
+def _batch_flags(it: DataFrame) -> DataFrame:
+    """Per batch: ``_bad`` (1 if an amount is not a number) and ``_total`` of the valid
+    amounts, 0 without any and NULL when it is more than a balance can hold."""
+    total = F.try_sum(F.when(_valid(F.col("amount")), F.col("amount")))
+    return it.groupBy("batch_id").agg(
+        F.max(F.col("bad_text").cast("int")).alias("_bad"),
+        F.when(F.count_if(_valid(F.col("amount"))) == 0, F.lit(0)).otherwise(total).try_cast("decimal(25,2)").alias("_total"))
+
+
 def _company(accounts: DataFrame) -> DataFrame:
     best = F.min(F.struct("account_id", "balance")).alias("a")
     return accounts.groupBy("account_number").agg(best).select(
@@ -76,17 +91,13 @@ def _company(accounts: DataFrame) -> DataFrame:
 
 def batch_totals(batches: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per distinct batch: company account and stored balance, the total of
-    positive amounts (NULL when any amount text is not a number) and whether
-    the stored balance covers it, each batch judged alone."""
+    positive amounts (NULL when any amount text is not a number or the total is
+    too large to hold) and whether the stored balance covers it, each batch
+    judged alone."""
     b = distinct_batches(batches)
-    it = items(b)
-    totals = it.groupBy("batch_id").agg(
-        F.max(F.col("bad_text").cast("int")).alias("_bad"),
-        F.sum(F.when(_valid(F.col("amount")), F.col("amount"))).alias("_total"))
-    j = b.select("batch_id", "company_account").join(totals, "batch_id", "left").join(
+    j = b.select("batch_id", "company_account").join(_batch_flags(items(b)), "batch_id", "left").join(
         _company(accounts), F.col("company_account") == F.col("_cn"), "left")
-    total = F.when(F.coalesce(F.col("_bad"), F.lit(0)) == 0,
-                   F.coalesce(F.col("_total"), F.lit(0))).cast("decimal(25,2)")
+    total = F.when(F.col("_bad").isNull(), F.lit(0)).when(F.col("_bad") == 0, F.col("_total")).cast("decimal(25,2)")
     return j.select(
         "batch_id", "company_account_id", "company_balance", total.alias("batch_total"),
         F.coalesce(F.col("company_balance") >= total, F.lit(False)).alias("funded"))
@@ -108,19 +119,18 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
         .join(customers.select("customer_id", F.col("iin").alias("_piin")), "customer_id")
         .groupBy("_piin").agg(F.min("account_id").alias("payee"))
     )
-    comp = b.select("batch_id", "company_account").join(
+    comp = b.select("batch_id", "company_account", "submitted_at").join(
         _company(accounts), F.col("company_account") == F.col("_cn"), "left")
-    flags = it.groupBy("batch_id").agg(
-        F.max(F.col("bad_text").cast("int")).alias("_bad"),
-        F.sum(F.when(_valid(F.col("amount")), F.col("amount"))).alias("_total"))
     x = (
         it.join(payees, F.col("iin") == F.col("_piin"), "left")
-        .join(comp.select("batch_id", "company_account_id", "company_balance"), "batch_id", "left")
-        .join(flags, "batch_id", "left")
+        .join(comp.select("batch_id", "company_account_id", "company_balance", "submitted_at"), "batch_id", "left")
+        .join(_batch_flags(it), "batch_id", "left")
     )
     # The exploded items feed the serial check, the credits and the outcome:
     # store them once instead of parsing and joining three times.
-    x = cut_lineage(x.withColumn("_batch_ok", F.col("company_account_id").isNotNull() & (F.col("_bad") == 0)))
+    # A total that no balance can hold is never funded, so its batch is decided here.
+    holds = F.col("_total").try_cast("decimal(15,2)").isNotNull()
+    x = cut_lineage(x.withColumn("_batch_ok", F.col("company_account_id").isNotNull() & (F.col("_bad") == 0) & holds))
     pays = x.where(F.col("_batch_ok") & _valid(F.col("amount")) & F.col("payee").isNotNull()
                    & (F.col("payee") != F.col("company_account_id")))
     # One serial "request" per batch: check the valid total, take the paid items.
@@ -146,7 +156,7 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
         F.when(F.col("company_account_id").isNull(), "unknown_company")
         .when(F.col("_bad") == 1, "bad_amount")
         .when(~_valid(F.col("amount")), "invalid_amount")
-        .when(~F.col("_funded"), "insufficient_company_funds")
+        .when(~F.coalesce("_funded", F.lit(False)), "insufficient_company_funds")
         .when(F.col("payee").isNull(), "account_not_found")
     )
     return y.select(
@@ -155,7 +165,7 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
         F.when(reason.isNull(), "paid").otherwise("failed").alias("status"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("payee")).alias("payee_account_id"),
-        "company_account_id", "description",
+        "company_account_id", "submitted_at", "description",
     )
 
 
@@ -193,8 +203,8 @@ def failures_json(outcomes: DataFrame) -> DataFrame:
 
 def salary_transactions(outcomes: DataFrame, ledger_txns: DataFrame) -> DataFrame:
     """One completed transfer per paid item, numbered above the history's
-    greatest id in (batch_id, item_no) order. Currency, rate and completion
-    time stay NULL; the KZT amount equals the amount."""
+    greatest id in (batch_id, item_no) order and made when its batch was submitted.
+    Currency, rate and completion time stay NULL; the KZT amount equals the amount."""
     paid = outcomes.where(F.col("status") == "paid")
     per_batch = paid.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_w"))
     offsets = rank_by(per_batch, "batch_id", out="_r", descending=False, nulls_first=False, weight="_w")
@@ -213,7 +223,7 @@ def salary_transactions(outcomes: DataFrame, ledger_txns: DataFrame) -> DataFram
             F.col("amount").alias("amount_kzt"),
             F.lit("transfer").alias("type"),
             F.lit("completed").alias("status"),
-            F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
+            F.col("submitted_at").alias("created_at"),
             F.lit(None).cast("timestamp_ntz").alias("completed_at"),
             F.concat(F.lit("Salary: "), F.col("description")).alias("description"),
         )
@@ -227,8 +237,12 @@ def run_payroll(spark: SparkSession, root: str, out_dir: str) -> str:
     stop overwrites partial output, so no payment is repeated or lost."""
     if path_exists(spark, f"{out_dir}/_COMMITTED"):
         return out_dir
-    batches, accounts, customers, ledger = read_tables(
-        spark, root, "payroll_batches", "bank_accounts", "bank_customers", "ledger_txns")
+    return post_salaries(*read_tables(spark, root, "payroll_batches", "bank_accounts", "bank_customers", "ledger_txns"), out_dir)
+
+
+def post_salaries(batches: DataFrame, accounts: DataFrame, customers: DataFrame, ledger: DataFrame, out_dir: str) -> str:
+    """Pay ``batches`` from the balances in ``accounts`` and write what :func:`run_payroll` lists."""
+    spark = batches.sparkSession
     pay(batches, accounts, customers).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     stored = spark.read.parquet(f"{out_dir}/outcomes")
     salary_transactions(stored, ledger).write.mode("overwrite").parquet(f"{out_dir}/transactions")

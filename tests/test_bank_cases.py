@@ -115,3 +115,15 @@ def test_odd_payroll_batches_each_get_a_summary(spark, bank):
     assert {n: (r.batch_status, r.success_count, r.failed_count) for n, r in summary.items()} == {
         1: ("rejected", 0, 2), 2: ("processed", 0, 0), 3: ("rejected", 0, 1), 4: ("processed", 1, 0)}
     assert summary[2].failed_iins == []
+
+
+def test_batches_of_huge_amounts_fail_alone(spark, bank):
+    amounts = ["1e25", "9" * 28, f'"{"9" * 40}"', "-1e40", "5"]
+    nines = f"[{item(23, '9' * 28)}, {item(23, '9' * 28)}]"
+    batches = [(21, f"[{item(23, a)}]") for a in amounts] + [(21, nines)]
+    got, _ = pay(spark, bank, *batches)
+    short = "insufficient_company_funds"
+    assert got == {(1, 0): short, (2, 0): short, (3, 0): short, (4, 0): "invalid_amount", (5, 0): None, (6, 0): short, (6, 1): short}
+    table = spark.createDataFrame([(n, acct(c), items, T0) for n, (c, items) in enumerate(batches, 1)], SCHEMAS["payroll_batches"])
+    checked = {r.batch_id: (r.batch_total, r.funded) for r in payroll.batch_totals(table, bank[1]).collect()}
+    assert checked == {1: (None, False), 2: (None, False), 3: (None, False), 4: (0, True), 5: (5, True), 6: (None, False)}

@@ -51,6 +51,7 @@ def test_restated_amounts_use_the_rate_of_their_time(spark):
     usd = {"currency": "USD", "amount_kzt": Decimal(7)}
     history = table(
         spark, "ledger_txns", txn(1, 1, 2, 1, 2, **usd), txn(2, 1, 2, 1, 4, **usd), txn(2, 1, 2, 1, 4, **usd), txn(3, 1, 2, 1, 6, **usd),
-        txn(4, 1, 2, None, 4, **usd), txn(5, 1, 2, 1, 4, currency="RUB"), txn(6, 1, 2, 1, 4, currency="KZT"), txn(7, 1, 2, 1, 4))
+        txn(4, 1, 2, None, 4, **usd), txn(5, 1, 2, 1, 4, currency="RUB"), txn(6, 1, 2, 1, 4, currency="KZT"), txn(7, 1, 2, 1, 4),
+        txn(8, 1, 2, 1, 5, created_at=dt.datetime(2023, 5, 1), **usd))
     got = sorted((r.transaction_id, r.rate_id, r.new_amount_kzt and str(r.new_amount_kzt)) for r in restated(history, rates).collect())
-    assert got == [(1, 1, "2.00"), (2, 3, "4.01"), (3, 1, "2.00"), (4, None, "7.00"), (5, None, None)]
+    assert got == [(1, 1, "2.00"), (2, 3, "4.01"), (3, 1, "2.00"), (4, None, "7.00"), (5, None, None), (8, 1, "2.00")]
