@@ -86,4 +86,6 @@ def exact_copies_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with the columns they came with."""
-    return mark_copies(docs).filter("kept").select(*docs.columns)
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c != "text"])
+    kept = mark_copies(docs.select(others.alias("_row"), "doc_id", "text")).filter("kept")
+    return kept.select(*["text" if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])

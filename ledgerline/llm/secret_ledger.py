@@ -108,11 +108,11 @@ def secrets_in(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) ->
     paths = docs.select("doc_id", F.sha2(text_or_empty(F.col("text")), 256).alias("blob"))
     scans = update_ledger(docs, ledger, rules)
     current = F.coalesce(*[F.when((F.col("rule") == r.name) & (F.col("version") == r.version), F.lit(i)) for i, r in enumerate(rules)])
-    # One row per text and rule at most, so a text's list is no longer than the text.
+    # One list per text and rule: runs that overlapped may both have stored the same scan.
     found = (
         scans.filter(F.size("spans") > 0).withColumn("kind", current).filter("kind is not null")
         .select("blob", F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.col("kind").alias("kind"), s["end"].alias("end"))).alias("spans"))
-        .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("found"))
+        .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_set("spans"))).alias("found"))
     )
     empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     return paths.join(stored(found, "secret-findings"), "blob", "left").select("doc_id", F.coalesce("found", empty).alias("found"))
