@@ -169,9 +169,28 @@ def insert_serial(target: DataFrame, rows: DataFrame, spec: TableSpec, key: str,
     return target.unionByName(inserted), inserted
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, spec: TableSpec, keys: Sequence[str]) -> DataFrame:
-    """``INSERT … WHERE NOT EXISTS``: append only rows whose key is new."""
-    new = rows.join(target.select(*keys), list(keys), "left_anti")
+def absent_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``is_new``: whether a row's key is neither in ``target`` nor in a row before it.
+
+    Rows come in ascending ``order``, a unique column. A key with a NULL equals
+    no other, so such a row is always new.
+    """
+    keys = list(keys)
+    known = target.select(*keys).distinct().withColumn("_known", F.lit(True))
+    first = rows.groupBy(*keys).agg(F.min(order).alias("_first"))
+    marked = rows.join(first, keys, "left").join(known, keys, "left")
+    # A key with a NULL joins nothing and has no first row.
+    is_new = F.col("_first").isNull() | (F.col("_known").isNull() & (F.col(order) == F.col("_first")))
+    return marked.select(*rows.columns, is_new.alias("is_new"))
+
+
+def insert_if_absent(target: DataFrame, rows: DataFrame, spec: TableSpec, keys: Sequence[str], order: str | None = None) -> DataFrame:
+    """``INSERT … WHERE NOT EXISTS``, row by row: append the rows that :func:`absent_rows` finds new.
+
+    Without an ``order``, any one of the rows that share a key goes in.
+    """
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id()) if order is None else rows
+    new = absent_rows(target, numbered, keys, order or "_row").where("is_new")
     return insert_rows(target, new.select(*rows.columns), spec)
 
 

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.schema import ColumnSpec, TableSpec, add_column, conform, drop_column
+from ledgerline.functions.ordering import sequence_numbers
+from ledgerline.functions.text import full_name
+from ledgerline.operators.schema import ColumnSpec, TableSpec, absent_rows, add_column, conform, drop_column, insert_rows
+from ledgerline.operators.views import RestrictedView
 from ledgerline.plans.history import role_closure
 from ledgerline.session import new_run_dir
-from ledgerline.sources.tables import read_tables
+from ledgerline.sources.tables import SCHEMAS, read_tables
+from ledgerline.sources.versions import VersionedTable
 
 #: The staff table after its migration; ``status`` has a default for later inserts.
 STAFF_SHAPE = TableSpec("staff", (
@@ -23,6 +27,36 @@ STAFF_SHAPE = TableSpec("staff", (
 ))
 
 
+#: The staff table as it is now.
+STAFF = TableSpec("staff", tuple(
+    ColumnSpec(f.name, f.dataType, default="Active" if f.name == "status" else None) for f in SCHEMAS["staff"]))
+
+#: What an edited salary sheet shows of the staff table.
+SALARY_SHEET = RestrictedView("salary_sheet", columns=("emp_id", "first_name", "last_name", "dept_id", "salary"))
+
+
+def apply_salary_sheet(staff: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The staff table after an edited sheet went back through its view, with ``change`` for every row."""
+    return SALARY_SHEET.merge(staff, sheet, STAFF.with_type("salary", T.DecimalType(11, 2)), "emp_id")
+
+
+def take_in(staff: DataFrame, sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert the people of a sheet who are not in the staff table yet.
+
+    Rows are taken in the order of ``sheet_no``. Somebody with the same first and
+    last name in the table, or earlier in the sheet, is the same person; a missing
+    name equals nothing. Returns the new table and, for every sheet row, ``outcome``,
+    the new ``emp_id`` and ``full_name``.
+    """
+    judged = absent_rows(staff, sheet, ["first_name", "last_name"], "sheet_no")
+    top = staff.agg(F.coalesce(F.max("emp_id"), F.lit(0))).first()[0]
+    hired = sequence_numbers(judged.where("is_new"), "sheet_no", "emp_id", start=top + 1)
+    table = insert_rows(staff, hired, STAFF)
+    report = judged.join(hired.select("sheet_no", "emp_id"), "sheet_no", "left").select(
+        "sheet_no", F.when(F.col("is_new"), "inserted").otherwise("present").alias("outcome"), "emp_id", full_name().alias("full_name"))
+    return table, report
+
+
 def yearly_update(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Staff after the yearly changes, with ``removed`` for those who leave the table.
 
@@ -85,7 +119,13 @@ def migrated(staff: DataFrame) -> DataFrame:
 
 
 def migrate_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table in its new shape beside the old one, which stays until the new one is complete."""
-    out_dir = out_dir or new_run_dir(spark, "staff_table_migrate")
-    migrated(*read_tables(spark, root, "staff")).write.mode("overwrite").parquet(f"{out_dir}/staff")
-    return spark.read.schema(STAFF_SHAPE.schema).parquet(f"{out_dir}/staff")
+    """Replace the staff table at ``out_dir`` by its new shape; readers of the table switch over when it is complete.
+
+    A table that is not stored there yet is first taken over as it is. One that
+    has its new shape already stays.
+    """
+    table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'staff_table_migrate')}/staff")
+    if table.current_version() is None:
+        table.replace(*read_tables(spark, root, "staff"))
+    stored = table.read()
+    return stored if stored.columns == STAFF_SHAPE.schema.names else table.replace(migrated(stored))

@@ -20,47 +20,28 @@ from pyspark.sql import types as T
 from ledgerline.operators.layout import write_sorted
 from ledgerline.plans.hr_reports import department_summary
 from ledgerline.plans.transfers import snapshot_diff
-from ledgerline.session import list_children, new_run_dir, write_marker
+from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table, read_tables
+from ledgerline.sources.versions import VersionedTable
 
-PUBLISHED = "_PUBLISHED"
-
-
-class SummaryTable:
+class SummaryTable(VersionedTable):
     """A materialised query at ``path``, refreshed in full on demand."""
 
     def __init__(self, spark: SparkSession, path: str, query: Callable[[], DataFrame], key: str):
-        self.spark, self.path, self.query, self.key = spark, path.rstrip("/"), query, key
-
-    def current_version(self) -> str | None:
-        """The newest version with a marker. Markers are only ever added, so a
-        refresh that is under way or has failed leaves the last version in place."""
-        return max(list_children(self.spark, f"{self.path}/{PUBLISHED}"), default=None)
-
-    def read(self) -> DataFrame:
-        """The last published version; raises before the first refresh."""
-        v = self.current_version()
-        if v is None:
-            raise RuntimeError(f"summary at {self.path} has not been refreshed yet")
-        return self.spark.read.parquet(f"{self.path}/{v}")
+        super().__init__(spark, path)
+        self.query, self.key = query, key
 
     def refresh(self) -> DataFrame:
         """Recompute, check the key, write a new version, publish it, and return
         the rows added, removed or changed since the previous version."""
         prev = self.current_version()
-        versions = [int(n[1:]) for n in list_children(self.spark, self.path) if n.startswith("v") and n[1:].isdigit()]
-        name = f"v{max(versions, default=0) + 1:06d}"
-        target = f"{self.path}/{name}"
-        self.query().write.mode("overwrite").parquet(target)
-        fresh = self.spark.read.parquet(target)
+        name = self.write(self.query())
+        fresh = self.read(name)
         dups = fresh.groupBy(self.key).count().where(F.col("count") > 1).limit(1).count()
         if dups:
             raise RuntimeError(f"{self.key} is not unique in the new version; not published")
-        write_marker(self.spark, f"{self.path}/{PUBLISHED}/{name}")
-        if prev is None:
-            before = fresh.limit(0)
-        else:
-            before = self.spark.read.parquet(f"{self.path}/{prev}")
+        self.publish(name)
+        before = fresh.limit(0) if prev is None else self.read(prev)
         diff = snapshot_diff(before, fresh, key=self.key, balance=fresh.columns[-1])
         diff.write.mode("overwrite").parquet(f"{self.path}/_changes/{name}")
         return self.spark.read.parquet(f"{self.path}/_changes/{name}")

@@ -39,8 +39,12 @@ def distinct_by(items: list[dict], key: str) -> list[dict]:
     return list(seen.values())
 
 
-def process(root: str) -> dict[int, tuple]:
-    """request_seq -> (status, reason, amount_kzt rounded) by the serial rules."""
+def process(root: str, balance: dict | None = None, salaries: list[tuple] = (), moves: list | None = None) -> dict[int, tuple]:
+    """request_seq -> (status, reason, amount_kzt rounded) by the serial rules.
+
+    ``balance`` and ``salaries`` (account, day, amount) are what a payroll run before
+    leaves; accepted transfers are added to ``moves`` as (sender, receiver, amount).
+    """
     accounts = rows(root, "bank_accounts")
     customers = {c["customer_id"]: c for c in rows(root, "bank_customers")}
     rates = latest_rates(root)
@@ -53,12 +57,14 @@ def process(root: str) -> dict[int, tuple]:
             active_recv.setdefault(a["account_number"], a)
             if a["customer_id"] in customers:
                 active_sender.setdefault(a["account_number"], a)
-    balance = {a["account_id"]: a["balance"] for a in accounts}
+    balance = balance or {a["account_id"]: a["balance"] for a in accounts}
     spent: dict[tuple, D] = {}
     for t in distinct_by(rows(root, "ledger_txns"), "transaction_id"):
         if t["status"] == "completed" and t["amount_kzt"] is not None and t["from_account_id"] is not None:
             k = (t["from_account_id"], t["created_at"].date())
             spent[k] = CTX.add(spent.get(k, D(0)), t["amount_kzt"])
+    for account, day, amount in salaries:
+        spent[account, day] = CTX.add(spent.get((account, day), D(0)), amount)
     out = {}
     for r in sorted(distinct_by(rows(root, "transfer_requests"), "request_seq"), key=lambda r: r["request_seq"]):
         s = active_sender.get(r["from_account"])
@@ -86,6 +92,8 @@ def process(root: str) -> dict[int, tuple]:
                 reason = "insufficient_funds"
             else:
                 spent[k] = CTX.add(spent.get(k, D(0)), kzt)
+                if moves is not None:
+                    moves.append((s["account_id"], v["account_id"], r["amount"]))
                 if balance[s["account_id"]] is not None:
                     balance[s["account_id"]] -= r["amount"]
                 if balance[v["account_id"]] is not None:
@@ -185,6 +193,31 @@ def payroll(root: str) -> dict[tuple, tuple]:
     return out
 
 
+def full_run(root: str) -> dict[int, tuple]:
+    """account_id -> (opening, debits, credits, closing) after all salaries and then all transfers."""
+    accounts = sorted(rows(root, "bank_accounts"), key=lambda a: a["account_id"])
+    batches = {b["batch_id"]: b for b in rows(root, "payroll_batches")}
+    company = {}
+    for a in accounts:
+        company.setdefault(a["account_number"], a["account_id"])
+    balance, salaries, moves = {a["account_id"]: a["balance"] for a in accounts}, [], []
+    for (batch, _), (_, amount, status, _, payee) in payroll(root).items():
+        if status == "paid":
+            payer = company[batches[batch]["company_account"]]
+            salaries.append((payer, batches[batch]["submitted_at"].date(), amount))
+            moves.append((payer, payee, amount))
+            for account, change in ((payer, -amount), (payee, amount)):
+                if balance[account] is not None:
+                    balance[account] += change
+    process(root, balance, salaries, moves)
+    out = {}
+    for a in accounts:
+        debits = sum((m[2] for m in moves if m[0] == a["account_id"]), D(0))
+        credits = sum((m[2] for m in moves if m[1] == a["account_id"]), D(0))
+        out[a["account_id"]] = (a["balance"], debits, credits, None if a["balance"] is None else a["balance"] - debits + credits)
+    return out
+
+
 def daily_limit(root: str) -> dict[int, tuple]:
     """request_seq -> (sender_account_id, spent_before, within_limit) for the limit rule alone."""
     accounts = rows(root, "bank_accounts")

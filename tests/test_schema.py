@@ -84,3 +84,10 @@ def test_typed_write_and_frozen_copy(spark, tmp_path):
     assert stored.count() == 2
     frozen = S.frozen_copy(stored)
     assert frozen.count() == 2
+
+
+def test_rows_that_share_a_new_key_go_in_once(spark):
+    rows = spark.createDataFrame([(5, "Eve", 2, "Active"), (5, "Eva", 1, "Active"), (None, "Di", 1, "Active"), (None, "Di", 1, "Active")], EMP.schema)
+    out = S.insert_if_absent(_emps(spark), rows, EMP, ["emp_id"], order="salary")
+    assert sorted((r.emp_id or 0, r.first_name) for r in out.collect()) == [(0, "Di"), (0, "Di"), (1, "Ann"), (2, "Bob"), (5, "Eva")]
+    assert S.insert_if_absent(_emps(spark), rows, EMP, ["emp_id"]).count() == 5

@@ -6,6 +6,7 @@ from decimal import Decimal
 from ledgerline.operators.schema import insert_rows
 from ledgerline.plans import staffing
 from ledgerline.plans.rates import restated
+from ledgerline.sources.versions import VersionedTable
 from tests.test_statements import table, txn
 
 
@@ -42,6 +43,39 @@ def test_migration_keeps_rows_and_defaults_only_later_inserts(spark):
     assert rows[1].created_date == rows[2].created_date is not None
 
 
+def test_readers_switch_from_the_old_shape_to_the_new(spark, data_dir, tmp_path):
+    new = staffing.migrate_job(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    table = VersionedTable(spark, f"{tmp_path}/staff")
+    old = table.read("v000001")
+    assert "manager_id" in old.columns and table.read().columns == new.columns == staffing.STAFF_SHAPE.schema.names
+    assert old.count() == new.count() > 0
+    table.write(old)  # a write that stops before it is published
+    assert table.current_version() == "v000002"
+    staffing.migrate_job(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    assert table.current_version() == "v000002"
+
+
+def test_a_salary_sheet_changes_only_what_it_shows(spark):
+    staff = table(spark, "staff", person(1, "10", 2018, "On Leave", 4, email="a@x.test"), person(2, None, 2018), person(3, "7", 2018, "Active"))
+    sheet = spark.createDataFrame([(1, "Ann", None, 5, Decimal("99999999.00")), (3, None, None, None, None), (9, "Cy", "Oak", 4, Decimal(1))],
+                                  "emp_id long, first_name string, last_name string, dept_id long, salary decimal(11,2)")
+    rows = {r.emp_id: (r.first_name, r.email, r.dept_id, r.salary and int(r.salary), r.hire_date and r.hire_date.year, r.status, r.change)
+            for r in staffing.apply_salary_sheet(staff, sheet).collect()}
+    assert rows == {1: ("Ann", "a@x.test", 5, 99999999, 2018, "On Leave", "updated"), 2: (None, None, None, None, 2018, None, "kept"),
+                    3: (None, None, None, None, 2018, "Active", "updated"), 9: ("Cy", None, 4, 1, None, "Active", "inserted")}
+
+
+def test_new_hires_come_in_once(spark):
+    staff = table(spark, "staff", {"emp_id": 7, "first_name": "Ann", "last_name": "Oak"}, {"emp_id": 3, "first_name": "Bo"})
+    names = [(5, "Ann", "Oak"), (6, "Cy", "Elm"), (2, "Cy", "Elm"), (8, "Bo", None), (9, "Bo", None), (1, "ann", "Oak")]
+    sheet = spark.createDataFrame([(*n, 4, dt.date(2024, 1, 1)) for n in names], "sheet_no long, first_name string, last_name string, dept_id long, hire_date date")
+    new, report = staffing.take_in(staff, sheet)
+    assert {(r.sheet_no, r.outcome, r.emp_id, r.full_name) for r in report.collect()} == {
+        (1, "inserted", 8, "ann Oak"), (2, "inserted", 9, "Cy Elm"), (5, "present", None, "Ann Oak"), (6, "present", None, "Cy Elm"),
+        (8, "inserted", 10, None), (9, "inserted", 11, None)}
+    assert {(r.emp_id, r.status) for r in new.collect()} == {(7, None), (3, None), *((i, "Active") for i in range(8, 12))}
+
+
 def test_restated_amounts_use_the_rate_of_their_time(spark):
     def rate(i, value, start, end=None, source="USD"):
         return {"rate_id": i, "from_currency": source, "to_currency": "KZT", "rate": value and Decimal(value),
