@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterable
+from functools import cached_property, lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -49,6 +50,7 @@ ADDED = frozenset(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notices "
     "comment comments commentlist disqus respond replies reply hidden".split()
 )
+NO_NAMES: frozenset[str] = frozenset()
 #: Those of them under which a page shows articles of others.
 OTHERS = frozenset("comment comments commentlist discussion disqus respond replies reply related recommended recommendations".split())
 #: Names that begin so tell what a part has beside it or lacks, not what it is.
@@ -58,10 +60,17 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CONTAINERS = frozenset("html body table ul ol dl select td th div section article aside nav header footer main form blockquote".split())
 
 
-def _marks(name: str) -> set[str]:
-    """A class name, id or role as one word, and its last part."""
-    parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
-    return {"".join(parts), parts[-1]} if parts and parts[0] not in STATES else set()
+@lru_cache(1 << 16)
+def _parts(names: str) -> tuple[str, ...]:
+    """The words that names consist of, in lower case."""
+    return tuple(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+
+
+@lru_cache(1 << 16)
+def _marks(names: str) -> frozenset[str]:
+    """Class names, ids and roles, each as one word and by its last part."""
+    found = (_parts(name) for name in names.split())
+    return frozenset(mark for parts in found if parts and parts[0] not in STATES for mark in ("".join(parts), parts[-1]))
 
 
 class _Page(HTMLParser):
@@ -115,24 +124,23 @@ class _Page(HTMLParser):
             self.handle_data(" ")
             return
         words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())) if words else set()
+        names = frozenset(_parts(words)) if words else NO_NAMES
         parent = self._open[-1]
         in_article = self.in_article[parent] or self.tags[parent] == "article"
         # Inside an article, ids name its sections and headings.
         telling = ("class", "role") if in_article else ("class", "id", "role")
-        marks = set().union(*(_marks(name) for k, v in attrs if k in telling for name in (v or "").split())) if names else set()
+        marks = _marks(" ".join(v or "" for k, v in attrs if k in telling)) if names else NO_NAMES
         if any(k == "hidden" for k, _ in attrs):
-            names.add("hidden")
-            marks.add("hidden")
+            names, marks = names | {"hidden"}, marks | {"hidden"}
         self._inside[len(self.tags)] = []
         self.parents.append(parent)
         self.kinds.append("main" if ("role", "main") in attrs else tag)
-        self.marks.append(frozenset(marks))
+        self.marks.append(marks)
         self.in_article.append(in_article)
         self.spans.append((len(self.texts), 0))
         self._open.append(len(self.tags))
         self.tags.append(tag)
-        self.names.append(frozenset(names))
+        self.names.append(names)
         self.hashes.append(b"")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -150,6 +158,11 @@ class _Page(HTMLParser):
         if words := " ".join(data.split()):
             self._inside[self._open[-1]].append(words)
 
+    @cached_property
+    def scopes(self) -> tuple[list[bool], list[bool], list[bool]]:
+        """What ``_scopes`` finds while no template is known."""
+        return _scopes(self)
+
 
 def _number(digest: bytes) -> int:
     return int.from_bytes(digest, "little", signed=True)
@@ -226,7 +239,7 @@ def _main_part(page: _Page, template: frozenset[int] = frozenset()) -> tuple[lis
     Articles are the main part, or a main element with more text beside its
     articles than all articles have; a page without either has its whole body.
     """
-    gone, article, main = _scopes(page, template)
+    gone, article, main = _scopes(page, template) if template else page.scopes
     shown = [t for t in page.texts if not gone[t[0]]]
     in_articles = sum(len(data.strip()) for element, _, data in shown if article[element])
     beside = sum(len(data.strip()) for element, _, data in shown if main[element] and not article[element])
@@ -242,7 +255,7 @@ def outer_parts(page: _Page) -> set[tuple[int, int]]:
     On a page without an article element, that is the longest block outside of the
     part, so copies of a page count as one article even if a date on them changes.
     """
-    gone, article, _ = _scopes(page)
+    gone, article, _ = page.scopes
     parts = [i for i, can_go in enumerate(_removable(page)) if can_go and not gone[i]]
     if not parts:
         return set()
