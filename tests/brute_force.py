@@ -357,3 +357,74 @@ def effective_grants(root: str) -> dict[tuple, bool]:
             if g == role and (member, p, o) not in out:
                 out[(member, p, o)] = False
     return out
+
+
+def movements(root: str) -> list[dict]:
+    """Completed transactions with an amount, each once, in order of time and id."""
+    moved = [t for t in distinct_by(rows(root, "ledger_txns"), "transaction_id") if t["status"] == "completed" and t["amount"] is not None]
+    return sorted(moved, key=lambda t: (t["created_at"], t["transaction_id"]))
+
+
+def rule_breaches(root: str) -> dict[tuple, D]:
+    """(transaction_id, rule) -> excess, replaying the history movement by movement."""
+    accounts = {a["account_id"]: a for a in rows(root, "bank_accounts")}
+    limits = {c["customer_id"]: c["daily_limit_kzt"] for c in rows(root, "bank_customers")}
+    balance = {i: a["balance"] for i, a in accounts.items()}
+    spent: dict[tuple, D] = {}
+    out = {}
+    for t in movements(root):
+        source, target, day = t["from_account_id"], t["to_account_id"], (t["from_account_id"], t["created_at"].date())
+        if t["type"] == "transfer" and source in accounts:
+            if balance[source] is not None and balance[source] < t["amount"]:
+                out[t["transaction_id"], "insufficient_funds"] = t["amount"] - balance[source]
+            limit = limits.get(accounts[source]["customer_id"])
+            salary = (t["description"] or "").startswith("Salary: ")
+            if limit is not None and t["amount_kzt"] is not None and not salary and spent.get(day, D(0)) + t["amount_kzt"] > limit:
+                out[t["transaction_id"], "daily_limit_exceeded"] = spent.get(day, D(0)) + t["amount_kzt"] - limit
+        spent[day] = spent.get(day, D(0)) + (t["amount_kzt"] or 0)
+        for account, change in ((source, -t["amount"]), (target, t["amount"])):
+            if balance.get(account) is not None:
+                balance[account] += change
+    return out
+
+
+def blocked_funds(root: str) -> dict[int, tuple]:
+    """account_id -> (reached_at, transaction_id), reading the transfers once in order of time."""
+    blocked = {c["customer_id"] for c in rows(root, "bank_customers") if c["status"] == "blocked"}
+    accounts = {a["account_id"]: a["customer_id"] in blocked for a in rows(root, "bank_accounts")}
+    out: dict[int, tuple] = {}
+    for t in movements(root):
+        source, target = t["from_account_id"], t["to_account_id"]
+        if t["type"] != "transfer" or t["amount"] <= 0 or source not in accounts or accounts.get(target, True):
+            continue
+        if accounts[source] or (source in out and out[source][0] < t["created_at"]):
+            out.setdefault(target, (t["created_at"], t["transaction_id"]))
+    return out
+
+
+def unauthorised_updates(root: str) -> set[int]:
+    """Ids of effective UPDATEs without the privilege, keeping the current grants while reading the log."""
+    eff = effective_stmt_ids(root)
+    roles: dict[str, set] = {}
+    latest: dict[tuple, tuple] = {}
+    out = set()
+    for s in sorted((s for s in rows(root, "db_statements") if s["stmt_id"] in eff), key=lambda s: s["stmt_id"]):
+        command, name = s["command"], s["object_name"]
+        if command == "UPDATE" and s["username"] is not None and name is not None:
+            held, todo = {s["username"]}, [s["username"]]
+            while todo:
+                new = roles.get(todo.pop(), set()) - held
+                held |= new
+                todo.extend(new)
+            last = [max(latest.get((h, name), (-1, "")), latest.get((h, "ALL TABLES"), (-1, ""))) for h in held]
+            if not any(c == "GRANT" for _, c in last):
+                out.add(s["stmt_id"])
+        elif s["grantee"] is None or name is None:
+            continue
+        elif command == "GRANT ROLE":
+            roles.setdefault(s["grantee"], set()).add(name)
+        elif command == "REVOKE ROLE":
+            roles.get(s["grantee"], set()).discard(name)
+        elif command in ("GRANT", "REVOKE") and s["privilege"] in ("UPDATE", "ALL"):
+            latest[s["grantee"], name] = (s["stmt_id"], command)
+    return out
