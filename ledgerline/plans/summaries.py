@@ -90,38 +90,45 @@ def _payload_decoder():
     def reject_constant(name):
         raise ValueError(f"not JSON: {name}")
 
-    def members(text: str):
+    def written(v) -> str | None:
+        if v is None:
+            return None
+        return v if isinstance(v, str) else compact(v)
+
+    def payload(text: str):
         try:
-            found = decode(text)
-            for k, v in found:
+            doc = json.loads(text, object_pairs_hook=Obj, parse_float=Raw, parse_int=Raw,
+                             parse_constant=reject_constant)
+            if not isinstance(doc, Obj):
+                return True, None
+            found: dict[str, tuple] = {}
+            for k, v in doc:
+                found.pop(k, None)
+                found[k] = type(v).__name__, written(v)
+            for k, (_, v) in found.items():
                 (k + (v or "")).encode()
-            return found
+            return True, found
         except (ValueError, RecursionError):
-            return None
+            return False, None
 
-    def decode(text: str):
-        doc = json.loads(text, object_pairs_hook=Obj, parse_float=Raw, parse_int=Raw,
-                         parse_constant=reject_constant)
-        if not isinstance(doc, Obj):
-            return []
-        last: dict[str, object] = {}
-        for k, v in doc:
-            last.pop(k, None)
-            last[k] = v
-        out = []
-        for k, v in last.items():
-            if v is None:
-                text_v = None
-            elif isinstance(v, bool):
-                text_v = "true" if v else "false"
-            elif isinstance(v, Raw):
-                text_v = str(v)
-            elif isinstance(v, str):
-                text_v = v
-            else:
-                text_v = compact(v)
-            out.append((k, text_v))
-        return out
+    def members(text: str):
+        parsed, found = payload(text)
+        return [(k, v) for k, (_, v) in (found or {}).items()] if parsed else None
+
+    def compare(batches):
+        absent = type(None).__name__, None
+        for pdf in batches:
+            out = []
+            for log_id, old, new in zip(pdf["log_id"], pdf["old_values"], pdf["new_values"]):
+                (old_parsed, before), (new_parsed, after) = [payload(t) if isinstance(t, str) else (True, None) for t in (old, new)]
+                if not (old_parsed and new_parsed):
+                    out.append((log_id, None, None, None, True))
+                elif before is not None and after is not None:
+                    for field in before | after:
+                        was, now = before.get(field, absent), after.get(field, absent)
+                        if was != now:
+                            out.append((log_id, field, was[1], now[1], False))
+            yield pd.DataFrame(out, columns=["log_id", "field", "old_value", "new_value", "unparsed"])
 
     def explode(batches):
         for pdf in batches:
@@ -139,10 +146,10 @@ def _payload_decoder():
                                 "json_value": pd.Series(vals, dtype="object"),
                                 "unparsed": pd.Series(bad, dtype="bool")})
 
-    return members, explode
+    return members, explode, compare
 
 
-_members, _explode = _payload_decoder()
+_members, _explode, _compare = _payload_decoder()
 
 
 def payload_members(text: str):
@@ -173,14 +180,45 @@ def payload_index(audit_log: DataFrame) -> DataFrame:
         _explode, _INDEX_ROW)
 
 
+def _parsed_rows(audit_log: DataFrame, decoded: DataFrame, out_dir: str) -> DataFrame:
+    """Store ``decoded`` under ``out_dir``, copy the audit rows it flags to ``quarantine``, and return the others' rows."""
+    decoded.write.mode("overwrite").partitionBy("unparsed").parquet(f"{out_dir}/_decoded")
+    stored = audit_log.sparkSession.read.schema(decoded.schema).parquet(f"{out_dir}/_decoded")
+    bad = stored.where("unparsed").select("log_id")
+    audit_log.join(bad, "log_id", "left_semi").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return stored.where(~F.col("unparsed")).drop("unparsed")
+
+
 def audit_payload_index_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "audit_payload_index")
     audit = read_table(spark, root, "audit_log")
-    idx = payload_index(audit)
-    idx.write.mode("overwrite").partitionBy("unparsed").parquet(f"{out_dir}/_decoded")
-    decoded = spark.read.parquet(f"{out_dir}/_decoded").withColumn("unparsed", F.col("unparsed").cast("boolean"))
-    bad = decoded.where("unparsed").select("log_id")
-    audit.join(bad, "log_id", "left_semi").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    good = decoded.where(~F.col("unparsed")).select("log_id", "json_key", "json_value")
+    good = _parsed_rows(audit, payload_index(audit), out_dir)
     return write_sorted(good, f"{out_dir}/payload_index",
                         [F.col("json_key"), F.col("json_value").asc_nulls_first()])
+
+
+_CHANGE_ROW = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("old_value", T.StringType()),
+    T.StructField("new_value", T.StringType()),
+    T.StructField("unparsed", T.BooleanType()),
+])
+
+
+def field_changes(audit_log: DataFrame) -> DataFrame:
+    """Rows ``(log_id, field, old_value, new_value, unparsed)``: the members that each logged update changed.
+
+    Values are written as in the payload index. They are equal only if their JSON
+    types are too, so ``1``, ``1.0`` and ``"1"`` all differ; a missing member equals a
+    JSON null. An update with a payload that is not JSON yields one row flagged
+    ``unparsed``; one without two JSON objects yields none.
+    """
+    return audit_log.where(F.col("action") == "UPDATE").select("log_id", "old_values", "new_values").mapInPandas(_compare, _CHANGE_ROW)
+
+
+def field_changes_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The changed fields of all updates; audit rows that do not parse are kept in ``quarantine``."""
+    out_dir = out_dir or new_run_dir(spark, "audit_field_changes")
+    audit = read_table(spark, root, "audit_log")
+    return _parsed_rows(audit, field_changes(audit), out_dir)
