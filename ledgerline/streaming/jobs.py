@@ -75,8 +75,8 @@ def balance_upserts(spark: SparkSession, root: str, state_dir: str) -> DataFrame
     table.initialise(accounts.select("account_id", F.col("opening").cast("decimal(27,2)").alias("balance"),
                                      F.lit(0).cast("long").alias("updates")))
     moves = (
-        read_stream(spark, root, "ledger_txns").dropDuplicates(["transaction_id"])
-        .where((F.col("status") == "completed") & F.col("amount").isNotNull())
+        read_stream(spark, root, "ledger_txns").where((F.col("status") == "completed") & F.col("amount").isNotNull())
+        .dropDuplicates(["transaction_id"])
     )
     own = F.col("from_account_id") == F.col("to_account_id")
     legs = F.when(own, F.array(F.struct(F.col("from_account_id").alias("account_id"),

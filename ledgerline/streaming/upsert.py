@@ -1,11 +1,12 @@
 """A keyed table that micro-batches upsert into, readable at any time.
 
-Plain Parquet has no MERGE, so each upsert writes a complete new version
-named after the micro-batch id: the previous version less the keys in the
-batch, plus the batch. Spark marks a finished write with ``_SUCCESS``;
-readers take the newest finished version. A micro-batch replayed after a
-restart has the same id, overwrites the same version and reads the same
-predecessor, so replays are idempotent and nothing is applied twice.
+Plain Parquet has no MERGE, so each micro-batch appends only the rows it
+changed, in a folder named after its id. Readers take the newest row of each
+key. Every few batches the table is written out whole, so a read never has
+more than those few folders to merge. Spark marks a finished write with
+``_SUCCESS``, and only finished folders are read. A micro-batch replayed
+after a restart has the same id and finds its folder finished or writes it
+again, so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -18,50 +19,48 @@ from pyspark.sql import functions as F
 from ledgerline.session import list_children, path_exists
 
 
-def _version_name(n: int) -> str:
-    return f"v{n:012d}"
-
-
 class VersionedTable:
-    """Versions of one keyed table under ``path``."""
+    """One keyed table under ``path``: whole versions ``v…`` and the changes ``c…`` made since."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], whole_every: int = 16):
+        self.spark, self.path, self.keys, self.whole_every = spark, path.rstrip("/"), list(keys), whole_every
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}{version:012d}"
 
-    def _finished(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("v") and name[1:].isdigit() and path_exists(
-                    self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
-        return sorted(out)
+    def _finished(self, kind: str) -> list[int]:
+        names = [n for n in list_children(self.spark, self.path) if n[0] == kind and n[1:].isdigit()]
+        return sorted(int(n[1:]) for n in names if path_exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest finished version (older than ``before`` when given), or None."""
-        done = [v for v in self._finished() if before is None or v < before]
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{_version_name(done[-1])}")
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        """Write a folder unless an earlier attempt finished it."""
+        if not path_exists(self.spark, f"{self._folder(kind, version)}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(self._folder(kind, version))
 
     def initialise(self, rows: DataFrame) -> None:
         """Write version 0 once; later calls leave it alone."""
-        if not path_exists(self.spark, f"{self.path}/{_version_name(0)}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{_version_name(0)}")
+        self._write(rows, "v", 0)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id + 1``: the previous version with the batch's keys replaced."""
+        """Store the batch's rows, which replace those of the same keys."""
         version = batch_id + 1
-        prev = self.latest(before=version)
-        if prev is None:
-            merged = batch
-        else:
-            keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
-            cond = [prev[k].eqNullSafe(keys[f"_k_{k}"]) for k in self.keys]
-            merged = prev.join(keys, cond, "left_anti").unionByName(batch.select(*prev.columns))
-        merged.write.mode("overwrite").parquet(f"{self.path}/{_version_name(version)}")
+        self._write(batch, "c", version)
+        if version % self.whole_every == 0:
+            self._write(self.read(), "v", version)
 
     def read(self) -> DataFrame:
-        df = self.latest()
-        if df is None:
+        """The newest row of every key."""
+        whole = self._finished("v")
+        if not whole:
             raise RuntimeError(f"no finished version under {self.path}")
-        return df
+        rows = self.spark.read.parquet(self._folder("v", whole[-1]))
+        changes = [v for v in self._finished("c") if v > whole[-1]]
+        if not changes:
+            return rows
+        stored = self.spark.read.schema(rows.schema).parquet(*[self._folder("c", v) for v in changes])
+        # Folder names of equal length, so the later batch has the greater name.
+        batch = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        columns = F.struct(*rows.columns).alias("row")
+        both = rows.select(columns, F.lit("").alias("batch")).union(stored.select(columns, batch.alias("batch")))
+        newest = both.groupBy(*[F.col(f"row.{k}").alias(k) for k in self.keys]).agg(F.max_by("row", "batch").alias("row"))
+        return newest.select("row.*")

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from ledgerline.sources.tables import SCHEMAS
 from ledgerline.streaming import jobs
+from ledgerline.streaming.upsert import VersionedTable
 
 
 def _txn(tid, frm, to, amount, typ, status, ts):
@@ -87,3 +88,23 @@ def test_intake_lands_each_request_once_across_restarts(spark, tmp_path):
     spark.createDataFrame(part2, schema).coalesce(1).write.mode("append").parquet(f"{root}/transfer_requests.parquet")
     got = sorted((r.request_seq, r.valid, r.problem) for r in jobs.request_intake_stream_job(spark, root, state).collect())
     assert got == [(1, True, None), (2, False, "missing_account"), (3, False, "invalid_amount")]
+
+
+def test_upserts_store_only_changed_keys(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["k"], whole_every=3)
+
+    def rows(*values):
+        return spark.createDataFrame(values, "k long, v string")
+
+    table.initialise(rows((1, "a"), (2, "b"), (None, "c")))
+    table.upsert(rows((2, "B"), (None, None)), 0)
+    assert spark.read.parquet(f"{tmp_path}/c{1:012d}").count() == 2
+    # A batch that stopped while writing left a folder without its mark.
+    rows((1, "half")).write.parquet(f"{tmp_path}/c{2:012d}")
+    (tmp_path / f"c{2:012d}" / "_SUCCESS").unlink()
+    assert {tuple(r) for r in table.read().collect()} == {(1, "a"), (2, "B"), (None, None)}
+    for _ in range(2):
+        table.upsert(rows((3, "d")), 1)
+        table.upsert(rows((3, "D"), (1, None)), 2)
+        assert {tuple(r) for r in table.read().collect()} == {(1, None), (2, "B"), (3, "D"), (None, None)}
+    assert spark.read.parquet(f"{tmp_path}/v{3:012d}").count() == 4
