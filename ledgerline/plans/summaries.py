@@ -194,7 +194,7 @@ def audit_payload_index_job(spark: SparkSession, root: str, out_dir: str | None
     audit = read_table(spark, root, "audit_log")
     good = _parsed_rows(audit, payload_index(audit), out_dir)
     return write_sorted(good, f"{out_dir}/payload_index",
-                        [F.col("json_key"), F.col("json_value").asc_nulls_first()])
+                        [F.col("json_key"), F.col("json_value").asc_nulls_first(), F.col("log_id")])
 
 
 _CHANGE_ROW = T.StructType([

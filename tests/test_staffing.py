@@ -6,7 +6,9 @@ from decimal import Decimal
 from ledgerline.operators.schema import insert_rows
 from ledgerline.plans import staffing
 from ledgerline.plans.rates import restated
+from ledgerline.sources.tables import read_tables
 from ledgerline.sources.versions import VersionedTable
+from tests import brute_force
 from tests.test_statements import table, txn
 
 
@@ -89,3 +91,17 @@ def test_restated_amounts_use_the_rate_of_their_time(spark):
         txn(8, 1, 2, 1, 5, created_at=dt.datetime(2023, 5, 1), **usd))
     got = sorted((r.transaction_id, r.rate_id, r.new_amount_kzt and str(r.new_amount_kzt)) for r in restated(history, rates).collect())
     assert got == [(1, 1, "2.00"), (2, 3, "4.01"), (3, 1, "2.00"), (4, None, "7.00"), (5, None, None), (8, 1, "2.00")]
+
+
+def test_restated_amounts_match_a_search_through_all_rates(spark, odd, sf001):
+    for root in (odd, sf001):
+        rates = [r for r in brute_force.rows(root, "fx_rates") if r["to_currency"] == "KZT" and r["rate"] is not None]
+        expected = {}
+        for t in brute_force.rows(root, "ledger_txns"):
+            if t["currency"] not in (None, "KZT"):
+                valid = [(r["valid_from"], r["rate_id"]) for r in rates if r["from_currency"] == t["currency"]
+                         and r["valid_from"] <= t["created_at"] and (r["valid_to"] is None or r["valid_to"] > t["created_at"])]
+                expected[t["transaction_id"]] = max(valid)[1] if valid and t["amount"] is not None else None
+        got = restated(*read_tables(spark, root, "ledger_txns", "fx_rates")).collect()
+        assert {r.transaction_id: r.rate_id for r in got} == expected
+        assert len(got) == len(expected)
