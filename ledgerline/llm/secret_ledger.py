@@ -123,5 +123,7 @@ def secrets_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secrets_in(documents(spark, sf_dir).select("doc_id", "text"), new_run_dir(spark, "secret-ledger"))
     names = F.lit([r.name for r in RULES])
     spans = F.array_join(F.transform("found", lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{r.name}") for i, r in enumerate(RULES)]
+    # Counted without a lambda per rule: a second parameter would receive the element's position.
+    kinds = F.col("found.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{r.name}") for i, r in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))

@@ -146,3 +146,12 @@ def test_secrets_match_plain_matching_and_are_scanned_once(spark, no_docs):
     assert again[4] == 1
     assert secret_ledger.read_ledger(spark, ledger).count() == 4 * (texts + 1)
     assert secret_ledger.secrets_in(no_docs, new_run_dir(spark, "ledger-test")).count() == 0
+
+
+def test_secrets_are_counted_by_kind_wherever_they_stand(spark, tmp_path):
+    # Made up for the test; none of these is a real credential.
+    hexes, access, assign = "0123456789abcdef" * 2, "AKIA" + "Z" * 16, "token=zzzzzz"
+    texts = [hexes, f"{access} {assign}", f"{assign} {assign} {hexes} {hexes} {access}", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_ledger.secrets_job(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in rows} == {0: (0, 0, 1), 1: (1, 1, 0), 2: (2, 1, 2), 3: (0, 0, 0), 4: (0, 0, 0)}
