@@ -24,14 +24,18 @@ from ledgerline.sources.tables import SCHEMAS, read_table, table_path
 from ledgerline.streaming.upsert import VersionedTable
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Table ``name`` under ``root`` as a file stream with its declared schema."""
+def read_stream(spark: SparkSession, root: str, name: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Table ``name`` under ``root`` as a file stream with its declared schema.
+
+    A micro-batch takes files up to ``bytes_per_trigger``. Each one stores the state of
+    every partition, however few rows it holds, so many small files share a micro-batch.
+    """
     path = table_path(root, name)
     if is_file(spark, path):
         # A file source lists a folder or a glob; a one-character class turns a
         # single file's path into a glob that matches just that file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
             .parquet(path))
 
 

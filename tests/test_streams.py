@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 
 from ledgerline.sources.tables import SCHEMAS
 from ledgerline.streaming import jobs
@@ -108,3 +109,20 @@ def test_upserts_store_only_changed_keys(spark, tmp_path):
         table.upsert(rows((3, "D"), (1, None)), 2)
         assert {tuple(r) for r in table.read().collect()} == {(1, None), (2, "B"), (3, "D"), (None, None)}
     assert spark.read.parquet(f"{tmp_path}/v{3:012d}").count() == 4
+
+
+@pytest.mark.parametrize("job, name", [
+    (jobs.balance_upsert_stream_job, "balances"),
+])
+def test_small_files_share_a_micro_batch(spark, tmp_path, job, name):
+    root, state = str(tmp_path / "tables"), tmp_path / "state"
+    day = dt.datetime(2025, 3, 1, 10, 0)
+    account = (7, 1, "A", "KZT", Decimal("50.00"), True, day, None)
+    spark.createDataFrame([account], SCHEMAS["bank_accounts"]).write.parquet(f"{root}/bank_accounts.parquet")
+    for i in range(12):
+        _write_part(spark, [_txn(i, 7, 8, "1.00", "transfer", "completed", day)], f"{root}/ledger_txns.parquet")
+        request = (i, "A", "B", Decimal("5"), "KZT", "made-up test row", day)
+        spark.createDataFrame([request], SCHEMAS["transfer_requests"]).coalesce(1).write.mode("append").parquet(f"{root}/transfer_requests.parquet")
+    rows = job(spark, root, str(state)).collect()
+    assert len(rows) == (12 if name == "request_intake" else 1)
+    assert [f.name for f in (state / "_checkpoints" / name / "commits").iterdir() if f.name.isdigit()] == ["0"]
