@@ -115,6 +115,7 @@ def test_upserts_store_only_changed_keys(spark, tmp_path):
     (jobs.balance_upsert_stream_job, "balances"),
     (jobs.burst_senders_stream_job, "burst_alerts"),
     (jobs.daily_totals_stream_job, "daily_totals"),
+    (jobs.request_intake_stream_job, "request_intake"),
 ])
 def test_small_files_share_a_micro_batch(spark, tmp_path, job, name):
     root, state = str(tmp_path / "tables"), tmp_path / "state"
