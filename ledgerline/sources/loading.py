@@ -55,11 +55,23 @@ HR_RULES = (
 )
 
 
+def _with_match(df: DataFrame, column: str, values: DataFrame, match: str) -> DataFrame:
+    """Add ``match``: the value of ``values`` that equals ``column``, or NULL.
+
+    Rows without a value match nothing, so a second join key deals them out by their
+    hash; by the first key alone they would all meet in one task.
+    """
+    apart = F.when(F.col(column).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long"))
+    # An aggregate, because a plain literal would be folded out of the join keys.
+    once = values.groupBy(match).agg(F.min(F.lit(0).cast("long")).alias("_apart"))
+    return df.join(once, (F.col(column) == F.col(match)) & (apart == F.col("_apart")), "left").drop("_apart")
+
+
 def _repeated(df: DataFrame, column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's non-NULL ``column`` value is held by another distinct row."""
     dup = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
            .agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_v"))
-    return df.join(dup, F.col(column) == F.col("_v"), "left").withColumn(flag, F.col("_v").isNotNull()).drop("_v")
+    return _with_match(df, column, dup, "_v").withColumn(flag, F.col("_v").isNotNull()).drop("_v")
 
 
 def tag_rows(rules: TableRules, raw: dict[str, DataFrame]) -> DataFrame:
@@ -78,8 +90,8 @@ def tag_rows(rules: TableRules, raw: dict[str, DataFrame]) -> DataFrame:
     for rule, col, allowed in rules.values:
         checks.append(F.when(~F.col(col).isin(*allowed), F.lit(rule)))
     for i, (col, parent, pkey) in enumerate(rules.references):
-        keys = raw[parent].where(F.col(pkey).isNotNull()).select(F.col(pkey).alias(f"_p{i}")).distinct()
-        df = df.join(keys, F.col(col) == F.col(f"_p{i}"), "left")
+        keys = raw[parent].where(F.col(pkey).isNotNull()).select(F.col(pkey).alias(f"_p{i}"))
+        df = _with_match(df, col, keys, f"_p{i}")
         checks.append(F.when(F.col(col).isNotNull() & F.col(f"_p{i}").isNull(), F.lit(f"fk_{t}.{col}")))
     broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return df.select(*SCHEMAS[t].fieldNames(), broken.alias("broken_rules"))
