@@ -135,7 +135,7 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
                    & (F.col("payee") != F.col("company_account_id")))
     # One serial "request" per batch: check the valid total, take the paid items.
     debit = pays.groupBy("batch_id").agg(F.sum("amount").alias("debit"))
-    cands = (
+    cands = cut_lineage(
         x.where("_batch_ok").groupBy("batch_id", "company_account_id", "company_balance")
         .agg(F.first("_total").alias("amount"))
         .join(debit, "batch_id", "left")
