bank_full_run: shuffle requests and salary items fewer times

Symptom: Over 0.08 GB of tables the run wrote and read 477 MB of shuffle data, about six times its input.
Evidence: Salary items were shuffled by payee, by batch, and by batch again for the short table of decisions; requests once more for their sender's customer; running sums shuffled each row twice, for a join with range totals and for the window; each round of decisions shuffled all uncertain requests to find those of a few accounts.
Fix: Join what concerns the batch while its items still lie together; join customers to accounts instead of requests; let range totals travel as rows of the window instead of a join; store the short tables of decided batches and affected accounts, so that Spark knows their real size and shuffles the long side only when they are large.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 1396 s, shuffle 5.55 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.36 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 6801 -> 6090 s, shuffle 61.65 -> 29.18 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 8.11 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1627 -> 1627 MB; with hot keys, at 1 GB of input CPU 1428 -> 1369 s, shuffle 5.38 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.36 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 558 -> 558 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.ordering import rank_by
+from ledgerline.llm.common import stored
 from ledgerline.plans.ledger import post_movements
 from ledgerline.plans.serial import decide_serially
 from ledgerline.session import cut_lineage, new_run_dir, path_exists, write_marker
@@ -121,16 +122,19 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
     )
     comp = b.select("batch_id", "company_account", "submitted_at").join(
         _company(accounts), F.col("company_account") == F.col("_cn"), "left")
+    # A total that no balance can hold is never funded, so its batch is decided here.
+    holds = F.col("_total").try_cast("decimal(15,2)").isNotNull()
+    # Items lie together by batch when they are parsed, so what concerns the batch is
+    # joined first and only the search for payees shuffles them.
     x = (
-        it.join(payees, F.col("iin") == F.col("_piin"), "left")
-        .join(comp.select("batch_id", "company_account_id", "company_balance", "submitted_at"), "batch_id", "left")
+        it.join(comp.select("batch_id", "company_account_id", "company_balance", "submitted_at"), "batch_id", "left")
         .join(_batch_flags(it), "batch_id", "left")
+        .withColumn("_batch_ok", F.col("company_account_id").isNotNull() & (F.col("_bad") == 0) & holds)
+        .join(payees, F.col("iin") == F.col("_piin"), "left")
     )
     # The exploded items feed the serial check, the credits and the outcome:
     # store them once instead of parsing and joining three times.
-    # A total that no balance can hold is never funded, so its batch is decided here.
-    holds = F.col("_total").try_cast("decimal(15,2)").isNotNull()
-    x = cut_lineage(x.withColumn("_batch_ok", F.col("company_account_id").isNotNull() & (F.col("_bad") == 0) & holds))
+    x = cut_lineage(x.drop("amount_text", "bad_text", "_piin"))
     pays = x.where(F.col("_batch_ok") & _valid(F.col("amount")) & F.col("payee").isNotNull()
                    & (F.col("payee") != F.col("company_account_id")))
     # One serial "request" per batch: check the valid total, take the paid items.
@@ -149,8 +153,9 @@ def pay(batches: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFr
                 F.lit(None).cast("decimal(25,2)").alias("ledger_spent"))
     )
     legs = pays.select(F.col("batch_id").alias("seq"), F.col("payee").alias("receiver"), "amount")
-    decided = decide_serially(cands, use_limit=False, use_funds=True, credit_legs=legs).select(
-        F.col("seq").alias("batch_id"), F.col("accepted").alias("_funded"))
+    # Stored, so that Spark knows the size of this short table and only moves the items to it when it is large.
+    decided = stored(decide_serially(cands, use_limit=False, use_funds=True, credit_legs=legs).select(
+        F.col("seq").alias("batch_id"), F.col("accepted").alias("_funded")), "decided_batches")
     y = x.join(decided, "batch_id", "left")
     reason = (
         F.when(F.col("company_account_id").isNull(), "unknown_company")
