ledger_rules_audit: cut only busy accounts into hours

Symptom: Over 0.06 GB of tables the audit wrote 350 MB and read 423 MB of shuffle data.
Evidence: 2.3 million movement sides made 2.1 million sums per account and hour, which were shuffled three times to start each hour from the one before. The texts of descriptions were shuffled only to tell salaries from other transfers.
Fix: Cut only accounts with a large share of the movements into hours; all others start from their stored balance. Tell salaries before copies are dropped, and store the movements without copies once for all steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 511 -> 365 s, shuffle 3.54 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.34 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 541 -> 642 MB; at 6 GB of input CPU 2209 -> 1178 s, shuffle 21.81 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 7.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 541 MB; with hot keys, at 1 GB of input CPU 492 -> 385 s, shuffle 3.21 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 642 MB.

@@ -3,14 +3,26 @@ and where money from blocked customers may have gone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerline.llm.common import stored
 from ledgerline.plans.ledger import distinct_txns
 from ledgerline.session import cut_lineage
 from ledgerline.sources.tables import read_tables
 
-CELL = ["account_id", "day", "hour"]
+STRETCH = ["account_id", "stretch"]
+
+
+def busy_accounts(movements: DataFrame) -> list[int]:
+    """Every account with more than about a tenth of a task's share of ``movements``, and perhaps some others.
+
+    One pass that keeps only the most frequent accounts finds them, so the list grows with the
+    number of shuffle partitions (ten for each, 10,000 at most) and not with the accounts.
+    """
+    share = 0.1 / int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = movements.select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id")).where("account_id is not null")
+    return ids.freqItems(["account_id"], max(share, 1e-4)).first()[0]
 
 
 def rule_breaches(accounts: DataFrame, customers: DataFrame, ledger_txns: DataFrame) -> DataFrame:
@@ -20,41 +32,44 @@ def rule_breaches(accounts: DataFrame, customers: DataFrame, ledger_txns: DataFr
     or not; the stored balance is the one before the first. Salary payouts use up the
     daily limit but are held only against the balance.
 
-    Movements are summed per account and hour first. An account's running figures
-    start from those sums, so the movements of a busy account are ordered hour by
-    hour in many tasks instead of all in one.
+    An account's movements are put in order in one task. Those of busy accounts are cut
+    into hours, each of which starts from the sums of the hours before it, so they
+    spread over many tasks.
     """
-    moves = distinct_txns(ledger_txns.where((F.col("status") == "completed") & F.col("amount").isNotNull()).select(
-        "transaction_id", "from_account_id", "to_account_id", "amount", "amount_kzt", "type", "description", "created_at"))
-    none = F.lit(None).cast("decimal(15,2)")
-    transfer = F.col("type") == "transfer"
+    transfer = F.coalesce(F.col("type") == "transfer", F.lit(False))
     salary = F.coalesce(F.col("description").startswith("Salary: "), F.lit(False))
+    # Stored, so that the history is read and cleared of copies once for the three steps that need it.
+    moves = stored(distinct_txns(ledger_txns.where((F.col("status") == "completed") & F.col("amount").isNotNull()).select(
+        "transaction_id", "from_account_id", "to_account_id", "amount", "amount_kzt", "created_at",
+        transfer.alias("is_transfer"), (transfer & ~salary).alias("is_limited"))), "completed_moves")
+    busy = F.col("account_id").isin(busy_accounts(moves))
     sides = F.array(
-        F.struct(
-            F.col("from_account_id").alias("account_id"), F.lit(0).alias("side"), (-F.col("amount")).alias("change"), F.col("amount_kzt").alias("spent"),
-            F.when(transfer, F.col("amount")).alias("needed"), F.when(transfer & ~salary, F.col("amount_kzt")).alias("limited")),
-        F.struct(
-            F.col("to_account_id").alias("account_id"), F.lit(1).alias("side"), F.col("amount").alias("change"), none.alias("spent"),
-            none.alias("needed"), none.alias("limited")),
-    )
-    legs = moves.select(
-        "transaction_id", "created_at", F.to_date("created_at").alias("day"), F.hour("created_at").alias("hour"), F.inline(sides),
-    ).where(F.col("account_id").isNotNull())
-
-    def before(column: str, window) -> F.Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        F.struct(F.col("from_account_id").alias("account_id"), F.lit(0).alias("side")),
+        F.struct(F.col("to_account_id").alias("account_id"), F.lit(1).alias("side")))
+    day = F.unix_date(F.to_date("created_at"))
+    legs = moves.select("transaction_id", "amount", "amount_kzt", "created_at", "is_transfer", "is_limited", F.inline(sides)).where(
+        F.col("account_id").isNotNull()).withColumn("stretch", F.when(busy, day * 24 + F.hour("created_at")).when(~busy, 0))
+    sent = F.col("side") == 0
+    change = F.when(sent, -F.col("amount")).otherwise(F.col("amount"))
+    spent = F.when(sent, F.col("amount_kzt"))
+
+    def before(value: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     holders = accounts.select("account_id", "customer_id", "balance").join(customers.select("customer_id", "daily_limit_kzt"), "customer_id", "left")
-    hours = legs.groupBy(CELL).agg(F.sum("change").alias("change"), F.sum("spent").alias("spent")).join(holders, "account_id").select(
-        *CELL, "daily_limit_kzt",
-        (F.col("balance") + before("change", Window.partitionBy("account_id").orderBy("day", "hour"))).alias("hour_balance"),
-        before("spent", Window.partitionBy("account_id", "day").orderBy("hour")).alias("hour_spent"))
-    in_hour = Window.partitionBy(CELL).orderBy("created_at", "transaction_id", "side")
-    judged = legs.join(hours, CELL).select(
-        "transaction_id", "needed",
-        (F.col("needed") - F.col("hour_balance") - before("change", in_hour)).alias("overdrawn"),
-        (F.col("limited") + F.col("hour_spent") + before("spent", in_hour) - F.col("daily_limit_kzt")).alias("over_limit"),
-    ).where(F.col("needed").isNotNull())
+    hours = legs.where(busy).groupBy(*STRETCH, day.alias("day")).agg(F.sum(change).alias("change"), F.sum(spent).alias("spent")).join(holders, "account_id")
+    starts = hours.select(
+        *STRETCH, "daily_limit_kzt",
+        (F.col("balance") + before(F.col("change"), Window.partitionBy("account_id").orderBy("stretch"))).alias("start_balance"),
+        before(F.col("spent"), Window.partitionBy("account_id", "day").orderBy("stretch")).alias("start_spent"),
+    ).union(holders.where(~busy).select("account_id", F.lit(0), "daily_limit_kzt", "balance", F.lit(0)))
+    in_order = ["created_at", "transaction_id", "side"]
+    judged = legs.withColumn("day", day).join(starts, STRETCH).select(
+        "transaction_id", "created_at", "side", "is_transfer",
+        (F.col("amount") - F.col("start_balance") - before(change, Window.partitionBy(STRETCH).orderBy("day", *in_order))).alias("overdrawn"),
+        F.when(F.col("is_limited"), F.col("amount_kzt") + F.col("start_spent") + before(spent, Window.partitionBy(*STRETCH, "day").orderBy(in_order))
+               - F.col("daily_limit_kzt")).alias("over_limit"),
+    ).where(sent & F.col("is_transfer") & F.col("created_at").isNotNull())
     findings = F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.col(excess).cast("decimal(27,2)").alias("excess"))
         for rule, excess in (("insufficient_funds", "overdrawn"), ("daily_limit_exceeded", "over_limit"))])

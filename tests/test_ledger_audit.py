@@ -45,6 +45,26 @@ def test_each_rule_looks_only_at_what_came_before(spark):
     assert ledger_audit.rule_breaches(accounts, customers, history.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("busy", [[], [1], [1, 2]])
+def test_cutting_busy_accounts_into_hours_changes_no_result(spark, monkeypatch, busy):
+    monkeypatch.setattr(ledger_audit, "busy_accounts", lambda movements: busy)
+    customers = table(spark, "bank_customers", {"customer_id": 1, "daily_limit_kzt": Decimal(100)})
+    accounts = table(spark, "bank_accounts", {"account_id": 1, "customer_id": 1, "balance": Decimal(100)}, {"account_id": 2, "balance": Decimal(0)})
+    history = table(
+        spark, "ledger_txns",
+        move(1, 1, 2, 10, 0) | {"created_at": None}, move(2, 1, 2, 50, 5), move(3, 1, 2, 5, 65, type=None), move(4, 1, 2, 50, 130), move(5, 2, 1, 200, 131),
+        move(6, 1, 2, 60, 24 * 60), move(7, 2, None, 30, 24 * 60 + 61), move(8, 1, 2, 41, 24 * 60 + 125, amount_kzt=Decimal(41)))
+    got = {(r[0], r[1], int(r[2])) for r in ledger_audit.rule_breaches(accounts, customers, history).collect()}
+    assert got == {(4, "insufficient_funds", 15), (4, "daily_limit_exceeded", 5), (5, "insufficient_funds", 85),
+                   (7, "insufficient_funds", 55), (8, "daily_limit_exceeded", 1)}
+
+
+def test_busy_accounts_are_found_and_their_number_is_bounded(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, -7, id) as from_account_id", "if(id % 2 = 0, null, -id) as to_account_id")
+    found = ledger_audit.busy_accounts(rows)
+    assert -7 in found and None not in found and len(found) <= 10 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_money_moves_on_only_after_it_arrived(spark):
     customers = table(spark, "bank_customers", {"customer_id": 1, "status": "blocked"}, {"customer_id": 2, "status": "active"})
     accounts = table(spark, "bank_accounts", *({"account_id": i, "customer_id": 1 if i == 1 else 2 if i % 2 else None} for i in range(1, 9)))
