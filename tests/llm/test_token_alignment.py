@@ -79,6 +79,14 @@ def test_overlaps(spark, sides, no_docs):
     assert token_overlaps(no_docs).count() == 0 and link_support(no_docs).count() == 0
 
 
+def test_stored_texts_are_not_shuffled_to_be_counted(spark):
+    tables = spark.catalog.listTables()
+    links = link_support(spark.createDataFrame([(1, "Hello world"), (1, "Hello world"), (None, "Hello"), (2, None)], "doc_id long, text string").repartition(2))
+    assert "hashpartitioning(block" not in links._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables() == tables
+    assert sorted(((r.doc_id, r.n_links > 0) for r in links.collect()), key=repr) == [(1, True), (1, True), (2, False), (None, True)]
+
+
 def test_query_returns_every_document(spark, data_dir, sides):
     folder = f"{data_dir}/sf0.001"
     texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
